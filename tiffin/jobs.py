@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import customers, membership, products, rewards
+from tiffin.plans import customers, membership, products, quality, rewards
 from tiffin.sources.tables import read_tables
 
 
@@ -103,3 +103,57 @@ def first_year_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every purchase in a member's first membership year with its flat points."""
     t = read_tables(spark, base_dir)
     return rewards.first_year_points(t.purchases, t.menu_products, t.gold_members)
+
+
+# Data quality ---------------------------------------------------------------------------
+
+KEYED_TABLES = ["app_users", "gold_members", "menu_products", "point_rules"]
+ALL_TABLES = [
+    "app_users",
+    "gold_members",
+    "menu_products",
+    "point_rules",
+    "purchases",
+    "purchase_inserts",
+    "member_inserts",
+]
+
+
+def orphan_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases whose customer or dish exists in no reference table."""
+    t = read_tables(spark, base_dir)
+    return quality.orphan_purchases(t.purchases, t.app_users, t.menu_products)
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row, NULL and distinct-value counts for every column of every table."""
+    t = read_tables(spark, base_dir)
+    return quality.column_profile({name: t.table(name) for name in ALL_TABLES})
+
+
+def duplicate_purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of identical purchase rows and how many copies each has."""
+    return quality.duplicate_purchase_rows(read_tables(spark, base_dir).purchases)
+
+
+def late_loaded_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases that landed in the log two or more days after their order date."""
+    return quality.late_loaded_purchases(read_tables(spark, base_dir).purchases)
+
+
+def member_date_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Membership rows with a missing user or date, a repeated user or a join before signup."""
+    t = read_tables(spark, base_dir)
+    return quality.member_date_anomalies(t.gold_members, t.app_users)
+
+
+def point_rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed dishes without an earning rule, and rules for dishes not on the menu."""
+    t = read_tables(spark, base_dir)
+    return quality.point_rule_coverage(t.menu_products, t.point_rules)
+
+
+def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every NULL or repeated primary key in the four keyed tables."""
+    t = read_tables(spark, base_dir)
+    return quality.key_violations({name: t.table(name) for name in KEYED_TABLES})
