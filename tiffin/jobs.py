@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import customers, membership, products, quality, rewards
+from tiffin.plans import activity, cohorts, customers, membership, products, quality, rewards
 from tiffin.sources.tables import read_tables
 
 
@@ -157,3 +157,181 @@ def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every NULL or repeated primary key in the four keyed tables."""
     t = read_tables(spark, base_dir)
     return quality.key_violations({name: t.table(name) for name in KEYED_TABLES})
+
+
+# Activity over time ---------------------------------------------------------------------
+
+
+def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and list-price revenue per order day."""
+    t = read_tables(spark, base_dir)
+    return activity.daily_revenue(t.purchases, t.menu_products)
+
+
+def monthly_revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly purchases, buyers and revenue of gold members and everyone else."""
+    t = read_tables(spark, base_dir)
+    return activity.monthly_revenue_by_status(t.purchases, t.gold_members, t.menu_products)
+
+
+def monthly_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most purchased dish or dishes of each calendar month."""
+    return activity.monthly_top_products(read_tables(spark, base_dir).purchases)
+
+
+def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and first and last order dates of every listed dish."""
+    t = read_tables(spark, base_dir)
+    return activity.product_sales_summary(t.menu_products, t.purchases)
+
+
+def price_band_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and revenue by list-price band with each band's revenue share."""
+    t = read_tables(spark, base_dir)
+    return activity.price_band_mix(t.purchases, t.menu_products)
+
+
+def weekday_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of purchases on each weekday for members and non-members."""
+    t = read_tables(spark, base_dir)
+    return activity.weekday_pattern(t.purchases, t.gold_members)
+
+
+def items_per_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average and largest number of items a customer buys per visit day."""
+    return activity.items_per_visit(read_tables(spark, base_dir).purchases)
+
+
+def visit_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and longest gap between a customer's consecutive visit days."""
+    return activity.visit_gaps(read_tables(spark, base_dir).purchases)
+
+
+def visit_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest run of consecutive visit days of each customer."""
+    return activity.visit_streaks(read_tables(spark, base_dir).purchases)
+
+
+def repeat_buyers_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each dish's buyers who bought it again on a later day."""
+    return activity.repeat_buyers_by_product(read_tables(spark, base_dir).purchases)
+
+
+def lapsed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with no order in the 180 days before 2021-12-31."""
+    return activity.lapsed_customers(read_tables(spark, base_dir).purchases)
+
+
+def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of each customer with 1-to-5 scores."""
+    t = read_tables(spark, base_dir)
+    return activity.rfm_scores(t.purchases, t.menu_products)
+
+
+def new_customer_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed dishes customers buy on their first purchase day."""
+    t = read_tables(spark, base_dir)
+    return activity.new_customer_products(t.purchases, t.menu_products)
+
+
+def spend_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers and list-price spend per normalised home city."""
+    t = read_tables(spark, base_dir)
+    return activity.spend_by_city(t.purchases, t.menu_products, t.app_users)
+
+
+def top_customers_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three highest-spending customers of each home city, ties kept."""
+    t = read_tables(spark, base_dir)
+    return activity.top_customers_per_city(t.purchases, t.menu_products, t.app_users)
+
+
+def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per registered customer."""
+    t = read_tables(spark, base_dir)
+    return activity.customer_profile(
+        t.app_users, t.gold_members, t.purchases, t.menu_products, t.point_rules
+    )
+
+
+# Cohorts and membership life cycle --------------------------------------------------------
+
+
+def signup_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly retention of customers grouped by signup month."""
+    t = read_tables(spark, base_dir)
+    return cohorts.signup_cohort_retention(t.app_users, t.purchases)
+
+
+def first_purchase_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from each customer's signup to their first order."""
+    t = read_tables(spark, base_dir)
+    return cohorts.first_purchase_delay(t.app_users, t.purchases)
+
+
+def membership_cohort_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly activity and spend of gold members by join month, a year either side."""
+    t = read_tables(spark, base_dir)
+    return cohorts.membership_cohort_spend(t.gold_members, t.purchases, t.menu_products)
+
+
+def days_to_first_member_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from each gold member's join date to their first order as a member."""
+    t = read_tables(spark, base_dir)
+    return cohorts.days_to_first_member_purchase(t.gold_members, t.purchases)
+
+
+def members_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold members and new members at each month end of the order period."""
+    return cohorts.members_as_of(read_tables(spark, base_dir).gold_members, spark)
+
+
+def membership_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each signup month's customers who became gold members."""
+    t = read_tables(spark, base_dir)
+    return cohorts.membership_conversion(t.app_users, t.gold_members)
+
+
+def member_before_after(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gold member's purchases and spend before and after joining."""
+    t = read_tables(spark, base_dir)
+    return cohorts.member_before_after(t.purchases, t.gold_members, t.menu_products)
+
+
+def member_spend_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gold member's spend in the year before joining against the year after."""
+    t = read_tables(spark, base_dir)
+    return cohorts.member_spend_uplift(t.gold_members, t.purchases, t.menu_products)
+
+
+# More rewards -----------------------------------------------------------------------------
+
+
+def customer_points_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points and cashback each customer had earned by 2020-12-31."""
+    t = read_tables(spark, base_dir)
+    return rewards.customer_points_as_of(t.purchases, t.menu_products, t.point_rules)
+
+
+def first_year_points_by_member(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total first-year points and purchase count of each gold member."""
+    t = read_tables(spark, base_dir)
+    return rewards.first_year_points_by_member(t.purchases, t.menu_products, t.gold_members)
+
+
+def first_year_top_earner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold member who earned the most points in their first membership year."""
+    t = read_tables(spark, base_dir)
+    return rewards.first_year_top_earner(t.purchases, t.menu_products, t.gold_members)
+
+
+def points_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily loyalty points and running point balance of each customer."""
+    t = read_tables(spark, base_dir)
+    return rewards.points_ledger(t.purchases, t.menu_products, t.point_rules)
+
+
+def monthly_points_cashback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points and cashback each customer earned per calendar month."""
+    t = read_tables(spark, base_dir)
+    return rewards.monthly_points_cashback(t.purchases, t.menu_products, t.point_rules)

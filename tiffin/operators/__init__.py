@@ -7,6 +7,7 @@ from tiffin.operators.joins import (
     member_on_day,
     memberships,
     purchase_units,
+    with_listed_price,
     with_listings,
     with_rules,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "rank_days_newest_first",
     "top_n",
     "top_with_ties",
+    "with_listed_price",
     "with_listings",
     "with_rules",
 ]

@@ -42,6 +42,21 @@ def with_listings(lines: DataFrame, menu_products: DataFrame, *columns: str) ->
     return lines.join(dish_listings(menu_products, *columns), "product_id", "inner")
 
 
+def listed_price_totals(menu_products: DataFrame) -> DataFrame:
+    """``product_id, listed_price``: the sum of non-NULL prices over a dish's listings.
+
+    Joining a purchase line to every listing and summing ``price * units`` equals a left
+    join to this one-row-per-dish table and ``listed_price * units``, without multiplying
+    rows. ``listed_price`` is NULL when every listing lacks a price.
+    """
+    return menu_products.groupBy("product_id").agg(F.sum("price").alias("listed_price"))
+
+
+def with_listed_price(lines: DataFrame, menu_products: DataFrame) -> DataFrame:
+    """Left-join lines to ``listed_price`` (NULL for unlisted dishes); no line is dropped."""
+    return lines.join(listed_price_totals(menu_products), "product_id", "left")
+
+
 def with_rules(lines: DataFrame, point_rules: DataFrame) -> DataFrame:
     """Left-join each line to its dish's earning rule (``spend_per_point`` NULL when absent)."""
     return lines.join(point_rules.select("product_id", "spend_per_point"), "product_id", "left")

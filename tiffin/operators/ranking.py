@@ -142,3 +142,42 @@ def top_with_ties(
     return df.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k).withColumn(
         rank, F.col(rank).cast("long")
     )
+
+
+def count_rows_before(
+    df: DataFrame, value: str, descending: bool = False, out: str = "_before", buckets: int = 256
+) -> DataFrame:
+    """``df`` plus ``out``: the number of its rows whose numeric ``value`` sorts strictly first.
+
+    Ascending, that is the number of rows with a smaller value; descending, a larger one.
+    Equivalent to ``RANK() - 1`` over the whole table, computed without a global window:
+
+    1. rows collapse to distinct values with their multiplicity (a partial aggregate);
+    2. approximate quantiles of the distinct values (a scalar subquery) cut them into at
+       most ``buckets`` ordered ranges; equal values always fall in the same range;
+    3. an exact running count within each range, plus the exact totals of all earlier
+       ranges (a table of at most ``buckets`` rows, broadcast), gives each value's count;
+    4. the counts join back to the rows on the value.
+    """
+    key = -F.col("_v") if descending else F.col("_v")
+    counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_k", key)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.select(F.percentile_approx("_k", probs, 10000)).scalar()
+    counts = counts.withColumn("_bounds", bounds).withColumn(
+        "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_k")))
+    ).drop("_bounds")
+    totals = counts.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    offsets = totals.select(
+        "_b",
+        F.coalesce(
+            F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    within = Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_loc", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    ranked = local.join(F.broadcast(offsets), "_b").select(
+        "_v", (F.col("_off") + F.col("_loc")).cast("long").alias(out)
+    )
+    return df.join(ranked, df[value].eqNullSafe(ranked["_v"]), "inner").drop("_v")
