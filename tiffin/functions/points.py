@@ -43,6 +43,30 @@ def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = POI
     return (units * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")
 
 
+def point_units(price: Column, spend_per_point: Column) -> Column:
+    """Points one unit earns, as an exact BIGINT count of 1/10000 points.
+
+    ``price * 10^8`` divided by the rate in 1/10000 rupees, rounded half away from zero
+    by the exact remainder: pure long arithmetic, so it stays in generated code on the
+    fact side. Sums of these integers are exact; ``units_to_points`` converts a sum once.
+    Overflow (a price above 9 * 10^10 rupees) raises under ANSI mode rather than
+    wrapping. NULL without a price, a rate, or with a zero rate.
+    """
+    numerator = price.cast("long") * F.lit(10 ** (2 * POINT_SCALE))
+    rate_units = (spend_per_point * F.lit(10**POINT_SCALE)).cast("long")
+    den = F.when(rate_units != 0, rate_units)
+    truncated = F.call_function("div", numerator, den)
+    remainder = numerator % den
+    away_from_zero = (F.signum(numerator) * F.signum(den)).cast("long")
+    bump = F.when(F.abs(remainder) * 2 >= F.abs(den), away_from_zero).otherwise(F.lit(0).cast("long"))
+    return truncated + bump
+
+
+def units_to_points(units: Column) -> Column:
+    """A BIGINT count of 1/10000 points as DECIMAL(38,4) points."""
+    return (units.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-POINT_SCALE))).cast(POINTS_TYPE)
+
+
 def purchase_points(price: Column, spend_per_point: Column) -> Column:
     """Points one purchase earns: price / rate, rounded half up to 4 places.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import month_start
-from tiffin.functions.points import POINTS_TYPE, purchase_points
+from tiffin.functions.points import units_to_points
 from tiffin.functions.text import normalise_city
 from tiffin.operators.joins import (
     first_join_dates,
@@ -21,7 +21,6 @@ from tiffin.operators.joins import (
     purchase_units,
     with_listed_price,
     with_listings,
-    with_rules,
 )
 from tiffin.operators.ranking import (
     count_rows_before,
@@ -30,6 +29,7 @@ from tiffin.operators.ranking import (
     top_with_ties,
 )
 from tiffin.plans.customers import spend_per_customer
+from tiffin.plans.rewards import earned_points
 
 DEFAULT_AS_OF = dt.date(2021, 12, 31)
 
@@ -357,12 +357,10 @@ def customer_profile(
         F.max("order_date").alias("last_order_date"),
     )
     lines = purchase_units(purchases, ["user_id", "product_id"])
-    earned = with_rules(with_listings(lines, menu_products, "price"), point_rules)
+    earned = earned_points(lines, menu_products, point_rules)
     money = earned.groupBy("user_id").agg(
         F.sum(F.col("price") * F.col("units")).cast("long").alias("total_amount"),
-        F.sum(
-            purchase_points(F.col("price"), F.col("spend_per_point")) * F.col("units")
-        ).cast(POINTS_TYPE).alias("total_points"),
+        units_to_points(F.sum("point_units")).alias("total_points"),
     )
     profile = (
         users.join(named, "user_id", "left")
