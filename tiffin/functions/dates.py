@@ -25,7 +25,7 @@ def parse_iso_date(raw: Column) -> Column:
     """
     trimmed = strip_whitespace(raw)
     return F.when(
-        trimmed.rlike(ISO_DATE_PATTERN), F.try_to_date(trimmed, F.lit("yyyy-MM-dd"))
+        trimmed.rlike(ISO_DATE_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd")
     )
 
 

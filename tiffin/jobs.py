@@ -7,10 +7,30 @@ runs the analysis with its default parameters and returns the lazy result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import activity, cohorts, customers, membership, products, quality, rewards
+from tiffin.plans import (
+    activity,
+    approximate,
+    baskets,
+    cohorts,
+    customers,
+    incremental,
+    membership,
+    models,
+    products,
+    quality,
+    rewards,
+    runner,
+)
+from tiffin.session import run_folder
+from tiffin.sources import catalog, ingest
 from tiffin.sources.tables import read_tables
+from tiffin.streaming import aggregates
+from tiffin.streaming import ingest as streaming_ingest
+from tiffin.streaming.sinks import stream_table
 
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,3 +355,244 @@ def monthly_points_cashback(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points and cashback each customer earned per calendar month."""
     t = read_tables(spark, base_dir)
     return rewards.monthly_points_cashback(t.purchases, t.menu_products, t.point_rules)
+
+
+# Raw batch ingestion ----------------------------------------------------------------------
+#
+# Jobs that write take a fresh folder under the cluster's shared folder
+# (``spark.checkpoint.dir``) for their tables, quarantines and stream checkpoints.
+
+
+def ingest_purchase_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate raw purchase batches and append each accepted line to purchases once."""
+    t = read_tables(spark, base_dir)
+    out = run_folder(spark, "ingest_purchase_batches")
+    purchases_path = os.path.join(out, "purchases")
+    ingest.apply_purchase_lines(
+        spark, t.purchase_inserts, purchases_path, os.path.join(out, "purchase_quarantine")
+    )
+    return ingest.appended_purchase_lines(spark, purchases_path)
+
+
+def rejected_purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw purchase lines that ingestion rejects, with the raw text and the reason."""
+    return ingest.rejected_purchase_rows(read_tables(spark, base_dir).purchase_inserts)
+
+
+def ingest_member_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert raw loyalty sign-ups with one membership per user; quarantine the rest."""
+    t = read_tables(spark, base_dir)
+    out = run_folder(spark, "ingest_member_batches")
+    members_path = os.path.join(out, "gold_members")
+    ingest.apply_member_lines(
+        spark, t.member_inserts, t.gold_members, members_path, os.path.join(out, "member_quarantine")
+    )
+    return ingest.appended_member_lines(spark, members_path)
+
+
+def rejected_member_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw loyalty sign-up lines that insertion rejects, with the reason."""
+    t = read_tables(spark, base_dir)
+    return ingest.rejected_member_rows(t.member_inserts, t.gold_members)
+
+
+def customer_spend_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer spend kept current by merging accepted raw purchase batches."""
+    t = read_tables(spark, base_dir)
+    state = os.path.join(run_folder(spark, "customer_spend_incremental"), "spend")
+    return incremental.customer_spend_incremental(
+        spark, t.purchases, t.menu_products, t.purchase_inserts, state
+    )
+
+
+def load_loyalty_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the five loyalty tables into the 'loyalty' namespace, quarantining bad keys."""
+    return catalog.load_loyalty_tables(
+        spark, read_tables(spark, base_dir), run_folder(spark, "load_loyalty_tables")
+    )
+
+
+def run_customer_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the fourteen customer analyses and write each result under its own name."""
+    t = read_tables(spark, base_dir)
+    return runner.run_customer_analysis(
+        spark,
+        t.purchases,
+        t.menu_products,
+        t.gold_members,
+        t.point_rules,
+        run_folder(spark, "run_customer_analysis"),
+    )
+
+
+# Streaming ------------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    out = run_folder(spark, job)
+    return os.path.join(out, "result"), os.path.join(out, "checkpoint")
+
+
+def stream_purchase_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest raw purchase batches read as a stream, each accepted line appended once."""
+    out = run_folder(spark, "stream_purchase_batches")
+    return streaming_ingest.stream_purchase_batches(
+        spark,
+        stream_table(spark, base_dir, "purchase_inserts"),
+        os.path.join(out, "purchases"),
+        os.path.join(out, "purchase_quarantine"),
+        os.path.join(out, "checkpoint"),
+    )
+
+
+def stream_member_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert loyalty sign-ups read as a stream, one membership per user."""
+    out = run_folder(spark, "stream_member_batches")
+    return streaming_ingest.stream_member_batches(
+        spark,
+        stream_table(spark, base_dir, "member_inserts"),
+        read_tables(spark, base_dir).gold_members,
+        os.path.join(out, "gold_members"),
+        os.path.join(out, "member_quarantine"),
+        os.path.join(out, "checkpoint"),
+    )
+
+
+def stream_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's list-price spend maintained from the purchase log as a stream."""
+    sink, checkpoint = _stream_paths(spark, "stream_customer_spend")
+    return aggregates.stream_customer_spend(
+        spark,
+        stream_table(spark, base_dir, "purchases"),
+        read_tables(spark, base_dir).menu_products,
+        sink,
+        checkpoint,
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily purchases and revenue from the purchase log as a stream, late rows dropped."""
+    sink, checkpoint = _stream_paths(spark, "stream_daily_revenue")
+    return aggregates.stream_daily_revenue(
+        spark,
+        stream_table(spark, base_dir, "purchases"),
+        read_tables(spark, base_dir).menu_products,
+        sink,
+        checkpoint,
+    )
+
+
+def stream_first_member_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gold member's first purchase day on or after joining, from the purchase stream."""
+    sink, checkpoint = _stream_paths(spark, "stream_first_member_purchase")
+    return aggregates.stream_first_member_purchase(
+        spark,
+        stream_table(spark, base_dir, "purchases"),
+        read_tables(spark, base_dir).gold_members,
+        sink,
+        checkpoint,
+    )
+
+
+def stream_points_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's loyalty point total maintained from the purchase stream."""
+    t = read_tables(spark, base_dir)
+    sink, checkpoint = _stream_paths(spark, "stream_points_balance")
+    return aggregates.stream_points_balance(
+        spark,
+        stream_table(spark, base_dir, "purchases"),
+        t.menu_products,
+        t.point_rules,
+        sink,
+        checkpoint,
+    )
+
+
+def stream_visit_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's count of distinct visit days maintained from the purchase stream."""
+    sink, checkpoint = _stream_paths(spark, "stream_visit_days")
+    return aggregates.stream_visit_days(
+        spark, stream_table(spark, base_dir, "purchases"), sink, checkpoint
+    )
+
+
+# Approximate ----------------------------------------------------------------------------
+
+
+def approx_visit_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct visit days of each customer."""
+    return approximate.approx_visit_days(read_tables(spark, base_dir).purchases)
+
+
+def approx_product_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct buyers of each dish."""
+    return approximate.approx_product_buyers(read_tables(spark, base_dir).purchases)
+
+
+def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct buyers on each order day."""
+    return approximate.approx_daily_active_users(read_tables(spark, base_dir).purchases)
+
+
+def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dishes that each take at least one percent of all purchases."""
+    return approximate.approx_heavy_products(read_tables(spark, base_dir).purchases)
+
+
+def approx_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of customer spend."""
+    t = read_tables(spark, base_dir)
+    return approximate.approx_spend_quantiles(t.purchases, t.menu_products)
+
+
+# Baskets --------------------------------------------------------------------------------
+
+
+def co_purchased_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of dishes bought on the same customer-day by at least five baskets."""
+    return baskets.co_purchased_products(read_tables(spark, base_dir).purchases)
+
+
+def product_association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Association rules between dishes bought on the same customer-day."""
+    return baskets.product_association_rules(read_tables(spark, base_dir).purchases)
+
+
+def product_co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of dishes linked directly or indirectly by co-purchases."""
+    return baskets.product_co_purchase_components(spark, read_tables(spark, base_dir).purchases)
+
+
+# Models ---------------------------------------------------------------------------------
+
+
+def churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score each customer active before 2021-07-01 by their likelihood to stop ordering."""
+    t = read_tables(spark, base_dir)
+    return models.churn_model(t.purchases, t.app_users, t.gold_members)
+
+
+def member_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score each non-member by their likelihood to join gold after 2020-01-01."""
+    t = read_tables(spark, base_dir)
+    return models.member_conversion_model(t.app_users, t.gold_members, t.purchases)
+
+
+def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behavioural customer segments from recency, frequency, spend and membership."""
+    t = read_tables(spark, base_dir)
+    return models.customer_segments_kmeans(
+        t.purchases, t.menu_products, t.gold_members, t.app_users
+    )
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten listed dishes per customer from implicit feedback in past purchases."""
+    t = read_tables(spark, base_dir)
+    return models.product_recommendations(t.purchases, t.menu_products)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily purchases of each listed dish forecast for the next four weeks."""
+    t = read_tables(spark, base_dir)
+    return models.product_demand_forecast(t.purchases, t.menu_products)
