@@ -1,9 +1,12 @@
 """Approximate counts and quantiles for dashboards where a bounded error is acceptable.
 
-Distinct counts use Spark's HyperLogLog++ aggregate with a 1% target relative error
-(well inside the 5% promised); quantiles use the Greenwald-Khanna based
-``percentile_approx`` with accuracy 10000 (rank error at most 0.01% of the rows). Both are
-mergeable partial aggregates, so they shuffle one small sketch per group and map task.
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``) with
+2^14 registers. While a group holds few values the sketch keeps their hash coupons, so
+small counts (a customer's handful of visit days, a dish's few buyers) come out exact;
+large groups switch to the register array with about 0.8% relative standard error, far
+inside the 5% promised. Quantiles use the Greenwald-Khanna based ``percentile_approx``
+with accuracy 10000 (rank error at most 0.01% of the rows). Both are mergeable partial
+aggregates, so they shuffle one bounded sketch per group and map task.
 """
 
 from __future__ import annotations
@@ -13,16 +16,23 @@ from pyspark.sql import functions as F
 
 from tiffin.plans.customers import spend_per_customer
 
-RELATIVE_SD = 0.01
+# log2 of the register count of the distinct-count sketches.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10000
 SPEND_QUANTILES = [0.5, 0.9, 0.99]
 
 
 def _distinct_estimate(purchases: DataFrame, group: str, counted: str, out: str) -> DataFrame:
+    """Per ``group``, the sketch estimate of distinct non-NULL ``counted`` values.
+
+    Dates are sketched as their day number, since the sketch takes integers and strings.
+    """
     known = purchases.where(F.col(group).isNotNull() & F.col(counted).isNotNull())
-    return known.groupBy(group).agg(
-        F.approx_count_distinct(counted, RELATIVE_SD).cast("double").alias(out)
-    )
+    value = F.col(counted)
+    if dict(known.dtypes)[counted] == "date":
+        value = F.unix_date(value)
+    sketch = F.hll_sketch_agg(value, SKETCH_LG_K)
+    return known.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_visit_days(purchases: DataFrame) -> DataFrame:
