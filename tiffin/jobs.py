@@ -125,6 +125,29 @@ def first_year_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return rewards.first_year_points(t.purchases, t.menu_products, t.gold_members)
 
 
+# Table dumps --------------------------------------------------------------------------
+
+
+def scan_gold_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every loyalty sign-up row, typed by the declared schema."""
+    return read_tables(spark, base_dir).gold_members
+
+
+def scan_app_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registered-customer row, typed by the declared schema."""
+    return read_tables(spark, base_dir).app_users
+
+
+def scan_menu_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every menu row, typed by the declared schema."""
+    return read_tables(spark, base_dir).menu_products
+
+
+def scan_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase row, repeats included, typed by the declared schema."""
+    return read_tables(spark, base_dir).purchases
+
+
 # Data quality ---------------------------------------------------------------------------
 
 KEYED_TABLES = ["app_users", "gold_members", "menu_products", "point_rules"]

@@ -120,16 +120,16 @@ def product_association_rules(
     )
 
 
-def connected_components(
-    spark: SparkSession, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest vertex reachable from each vertex of ``edges(src, dst)``.
 
-    Min-label propagation: each round every vertex takes the smallest label among itself
-    and its neighbours, until no label changes. Each round is a join and an aggregate
-    over the edge list; the labels are checkpointed (to the session's checkpoint folder)
-    every round so the lineage stays one round deep. The driver only reads the number of
-    changed labels per round.
+    Min-label propagation with pointer jumping, run to a fixpoint: each round every vertex
+    takes the smallest label among itself and its neighbours, then the label of its
+    label's vertex (that vertex is in the same component and its label is never larger),
+    which halves long chains. The loop ends only when no label changes, so the answer is
+    exact for any graph. Each round is joins and aggregates over the edge list; labels are
+    checkpointed to the session's checkpoint folder every round so the lineage stays one
+    round deep, and the driver only reads whether any label changed.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -138,14 +138,19 @@ def connected_components(
         "component", F.col("vertex")
     )
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "component"
         )
+        spread = labels.unionByName(offered).groupBy("vertex").agg(
+            F.min("component").alias("component")
+        )
+        parents = spread.select(
+            F.col("vertex").alias("component"), F.col("component").alias("_parent")
+        )
         updated = (
-            labels.unionByName(offered)
-            .groupBy("vertex")
-            .agg(F.min("component").alias("component"))
+            spread.join(parents, "component", "left")
+            .select("vertex", F.least("component", F.coalesce("_parent", "component")).alias("component"))
             .checkpoint()
         )
         changed = (
@@ -156,8 +161,7 @@ def connected_components(
         )
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def product_co_purchase_components(
