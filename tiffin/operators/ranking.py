@@ -29,6 +29,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]
     return cond
 
 
+def _whole_row_digest(df: DataFrame) -> Column:
+    """The largest hash of a whole row of ``df``: NULL only for an empty group.
+
+    Selecting rows by a per-group aggregate reads ``df`` twice: once to aggregate, once to
+    join back. Referencing every column keeps column pruning from trimming the first read
+    into a different plan, so both reads are the same subtree and Spark computes it once
+    and reuses its shuffle output instead of scanning and aggregating the input twice.
+    The caller keeps the digest alive with a NOT NULL filter, which every group passes.
+    """
+    return F.max(F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def keep_extreme_day(
     df: DataFrame,
     group: list[str],
@@ -44,7 +56,11 @@ def keep_extreme_day(
     aggs = [F.min(day) if earliest else F.max(day)]
     if earliest and null_is_earliest:
         aggs.append(F.max(F.col(day).isNull().cast("int")))
-    target = df.groupBy(*group).agg(*[a.alias(f"_a{i}") for i, a in enumerate(aggs)])
+    target = (
+        df.groupBy(*group)
+        .agg(*[a.alias(f"_a{i}") for i, a in enumerate(aggs)], _whole_row_digest(df).alias("_digest"))
+        .where(F.col("_digest").isNotNull())
+    )
     if len(aggs) == 2:
         target = target.withColumn("_day", F.when(F.col("_a1") == 0, F.col("_a0")))
     else:
