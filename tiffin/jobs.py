@@ -380,6 +380,24 @@ def monthly_points_cashback(spark: SparkSession, base_dir: str) -> DataFrame:
     return rewards.monthly_points_cashback(t.purchases, t.menu_products, t.point_rules)
 
 
+def points_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and points earned per earning rate, with each rate's share of all points."""
+    t = read_tables(spark, base_dir)
+    return rewards.points_by_rate(t.purchases, t.menu_products, t.point_rules)
+
+
+def member_retention_by_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each join month's members still ordering 1, 3, 6 and 12 months in."""
+    t = read_tables(spark, base_dir)
+    return cohorts.member_retention_by_tenure(t.purchases, t.gold_members)
+
+
+def basket_size_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, items and distinct dishes per visit by month, for members and non-members."""
+    t = read_tables(spark, base_dir)
+    return activity.basket_size_by_status(t.purchases, t.gold_members)
+
+
 # Raw batch ingestion ----------------------------------------------------------------------
 #
 # Jobs that write take a fresh folder under the cluster's shared folder

@@ -380,3 +380,24 @@ def customer_profile(
         "total_amount",
         "total_points",
     )
+
+
+def basket_size_by_status(purchases: DataFrame, gold_members: DataFrame) -> DataFrame:
+    """``month, status, visits, purchase_rows, avg_items_per_visit, avg_dishes_per_visit``.
+
+    A visit is a known customer's order day; its items are its purchase rows and its
+    dishes the distinct known dishes among them. ``status`` is 'member' when the customer
+    had joined gold by that day. Purchases collapse to (customer, day, dish) counts before
+    the membership join, so the catering account's many rows a day cost one row per dish.
+    """
+    known = purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    lines = purchase_units(known, ["user_id", "order_date", "product_id"])
+    visits = member_on_day(lines, gold_members).groupBy("user_id", "order_date", "status").agg(
+        F.sum("units").alias("_items"), F.count("product_id").alias("_dishes")
+    )
+    return visits.groupBy(month_start(F.col("order_date")).alias("month"), "status").agg(
+        F.count(F.lit(1)).cast("long").alias("visits"),
+        F.sum("_items").cast("long").alias("purchase_rows"),
+        F.avg("_items").cast("double").alias("avg_items_per_visit"),
+        F.avg("_dishes").cast("double").alias("avg_dishes_per_visit"),
+    )

@@ -228,3 +228,36 @@ def member_spend_uplift(
         F.coalesce("spend_after", F.lit(0)).cast("long").alias("spend_after"),
     )
     return result.withColumn("uplift", F.col("spend_after") - F.col("spend_before"))
+
+
+RETENTION_MONTHS = [1, 3, 6, 12]
+
+
+def member_retention_by_tenure(
+    purchases: DataFrame, gold_members: DataFrame, months: list[int] = RETENTION_MONTHS
+) -> DataFrame:
+    """``join_month, members, retained_<k>m ...``: share of each join month's members still
+    ordering ``k`` months after joining.
+
+    A member (earliest non-NULL join date) is retained at ``k`` months when they have a
+    dated purchase on or after the day ``k`` calendar months after joining (29 February
+    maps to the month's last day). Members without purchases count as not retained. Each
+    member's last order day is one partial aggregate, so the hot catering account costs
+    one row per map task.
+    """
+    joins = first_join_dates(gold_members)
+    last_order = (
+        purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("order_date").alias("_last"))
+    )
+    members = joins.join(last_order, "user_id", "left")
+    retained = [
+        F.avg(
+            F.when(F.col("_last") >= F.add_months("member_since", k), 1.0).otherwise(0.0)
+        ).alias(f"retained_{k}m")
+        for k in months
+    ]
+    return members.groupBy(month_start(F.col("member_since")).alias("join_month")).agg(
+        F.count(F.lit(1)).cast("long").alias("members"), *retained
+    )
