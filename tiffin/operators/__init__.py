@@ -13,10 +13,12 @@ from tiffin.operators.joins import (
 )
 from tiffin.operators.ranking import (
     attach_day_rank,
+    count_rows_before,
     expand_units,
     keep_extreme_day,
     keep_group_max,
     rank_days_newest_first,
+    rows_before_by_value,
     top_n,
     top_with_ties,
 )
@@ -24,6 +26,7 @@ from tiffin.operators.ranking import (
 __all__ = [
     "UNITS",
     "attach_day_rank",
+    "count_rows_before",
     "expand_units",
     "first_join_dates",
     "keep_extreme_day",
@@ -33,6 +36,7 @@ __all__ = [
     "memberships",
     "purchase_units",
     "rank_days_newest_first",
+    "rows_before_by_value",
     "top_n",
     "top_with_ties",
     "with_listed_price",

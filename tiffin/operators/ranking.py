@@ -160,10 +160,11 @@ def top_with_ties(
     )
 
 
-def count_rows_before(
+def rows_before_by_value(
     df: DataFrame, value: str, descending: bool = False, out: str = "_before", buckets: int = 256
 ) -> DataFrame:
-    """``df`` plus ``out``: the number of its rows whose numeric ``value`` sorts strictly first.
+    """``_v, out``: for each distinct numeric ``value`` of ``df``, the number of rows of ``df``
+    whose value sorts strictly first.
 
     Ascending, that is the number of rows with a smaller value; descending, a larger one.
     Equivalent to ``RANK() - 1`` over the whole table, computed without a global window:
@@ -172,8 +173,7 @@ def count_rows_before(
     2. approximate quantiles of the distinct values (a scalar subquery) cut them into at
        most ``buckets`` ordered ranges; equal values always fall in the same range;
     3. an exact running count within each range, plus the exact totals of all earlier
-       ranges (a table of at most ``buckets`` rows, broadcast), gives each value's count;
-    4. the counts join back to the rows on the value.
+       ranges (a table of at most ``buckets`` rows, broadcast), gives each value's count.
     """
     key = -F.col("_v") if descending else F.col("_v")
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
@@ -193,7 +193,15 @@ def count_rows_before(
     )
     within = Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_loc", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    ranked = local.join(F.broadcast(offsets), "_b").select(
+    return local.join(F.broadcast(offsets), "_b").select(
         "_v", (F.col("_off") + F.col("_loc")).cast("long").alias(out)
     )
+
+
+def count_rows_before(
+    df: DataFrame, value: str, descending: bool = False, out: str = "_before", buckets: int = 256
+) -> DataFrame:
+    """``df`` plus ``out``: the number of its rows whose numeric ``value`` sorts strictly first
+    (see ``rows_before_by_value``), joined back to the rows on the value."""
+    ranked = rows_before_by_value(df, value, descending, out, buckets)
     return df.join(ranked, df[value].eqNullSafe(ranked["_v"]), "inner").drop("_v")

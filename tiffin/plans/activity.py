@@ -23,7 +23,7 @@ from tiffin.operators.joins import (
     with_listings,
 )
 from tiffin.operators.ranking import (
-    count_rows_before,
+    rows_before_by_value,
     keep_extreme_day,
     keep_group_max,
     top_with_ties,
@@ -256,6 +256,9 @@ def rfm_scores(purchases: DataFrame, menu_products: DataFrame, as_of=DEFAULT_AS_
     A score is ``1 + floor(5 * w / N)`` where ``w`` counts customers strictly worse on that
     metric, so equal values share a score and 5 is best. ``w`` comes from a distributed
     rank over distinct metric values, never from one global window over all customers.
+    The per-customer metrics are read by the total and by each of the three ranks, so they
+    are checkpointed once (to the session's checkpoint folder) instead of re-aggregating
+    the purchase log for every read.
     """
     cutoff = F.lit(as_of).cast("date")
     known = purchases.where(
@@ -271,11 +274,16 @@ def rfm_scores(purchases: DataFrame, menu_products: DataFrame, as_of=DEFAULT_AS_
         F.coalesce(F.sum(F.col("units") * F.col("listed_price")), F.lit(0))
         .cast("long")
         .alias("monetary"),
-    )
+    ).checkpoint()
     total = metrics.select(F.count(F.lit(1))).scalar()
-    scored = count_rows_before(metrics, "recency_days", descending=True, out="_r_worse")
-    scored = count_rows_before(scored, "frequency", descending=False, out="_f_worse")
-    scored = count_rows_before(scored, "monetary", descending=False, out="_m_worse")
+    scored = metrics
+    for column, descending, out in [
+        ("recency_days", True, "_r_worse"),
+        ("frequency", False, "_f_worse"),
+        ("monetary", False, "_m_worse"),
+    ]:
+        ranks = rows_before_by_value(metrics, column, descending, out)
+        scored = scored.join(ranks, scored[column].eqNullSafe(ranks["_v"]), "inner").drop("_v")
     return scored.select(
         "user_id",
         "recency_days",
