@@ -5,10 +5,13 @@ a large share of all rows, and a few chain best sellers take a third of all purc
 So every analysis first collapses purchases to the grain it needs (``purchase_units``):
 the aggregation is partial on the map side, so a hot customer or dish crosses the
 network as one row per map task rather than as millions of rows. Only then are the
-dimensions joined. Joins state only keys and conditions; Spark picks broadcast joins for
-dimensions under ``spark.sql.autoBroadcastJoinThreshold`` (a size check it makes from
-statistics and, with adaptive execution, from the actual shuffle size) and sort-merge
-joins with skew splitting beyond it.
+dimensions joined. Where only the dish dimensions are joined and the result is summed to
+a coarser key anyway, rows go straight into the joins (``purchase_lines``) and the final
+aggregate's partial combine does the same collapsing without a shuffle of its own.
+Joins state only keys and conditions; Spark picks broadcast joins for dimensions under
+``spark.sql.autoBroadcastJoinThreshold`` (a size check it makes from statistics and, with
+adaptive execution, from the actual shuffle size) and sort-merge joins with skew
+splitting beyond it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,19 @@ def purchase_units(purchases: DataFrame, keys: list[str], units: str = UNITS) ->
     return purchases.groupBy(*keys).agg(F.count(F.lit(1)).alias(units))
 
 
+def purchase_lines(purchases: DataFrame, keys: list[str], units: str = UNITS) -> DataFrame:
+    """Purchase rows projected to ``keys`` with ``units`` = 1: the shape of ``purchase_units``
+    without the collapse.
+
+    For analyses whose next steps are joins to the dish dimensions (menu, earning rules)
+    and then an aggregate to a coarser key than ``keys``. Collapsing first would spend a
+    whole shuffle on a grain nobody keeps; here the final aggregate's map-side partial
+    combine does the collapsing, so a hot customer still crosses the network as one row
+    per map task and the plan has a single exchange.
+    """
+    return purchases.select(*keys, F.lit(1).cast("long").alias(units))
+
+
 def dish_listings(menu_products: DataFrame, *columns: str) -> DataFrame:
     """The menu rows needed for a join: one row per listing, so a dish listed twice counts twice."""
     return menu_products.select("product_id", *columns)

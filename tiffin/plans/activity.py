@@ -1,7 +1,7 @@
 """Ordering activity over time: revenue, visits, gaps, streaks, recency, cities.
 
-As elsewhere, purchases are collapsed to the grain an analysis needs before any join,
-and windows only ever run over per-(customer, day) rows, whose number per customer is
+As elsewhere, purchases are collapsed to the grain an analysis needs before a join on
+the customer, and windows only ever run over per-(customer, day) rows, whose number per customer is
 bounded by the calendar rather than by how much the customer buys.
 """
 
@@ -18,6 +18,7 @@ from tiffin.functions.text import normalise_city
 from tiffin.operators.joins import (
     first_join_dates,
     member_on_day,
+    purchase_lines,
     purchase_units,
     with_listed_price,
     with_listings,
@@ -364,7 +365,7 @@ def customer_profile(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    lines = purchase_units(purchases, ["user_id", "product_id"])
+    lines = purchase_lines(purchases, ["user_id", "product_id"])
     earned = earned_points(lines, menu_products, point_rules)
     money = earned.groupBy("user_id").agg(
         F.sum(F.col("price") * F.col("units")).cast("long").alias("total_amount"),
