@@ -4,7 +4,8 @@
 * points summed per customer equal points summed per dish;
 * how the input happens to be partitioned changes no result;
 * plans stay on the JVM (no Python UDF), never form a Cartesian product, and the top-k
-  reports prune rows on the map side before their shuffle.
+  reports prune rows on the map side before their shuffle;
+* sums over the dish tables shuffle the purchase log once, as partial sums.
 """
 
 from __future__ import annotations
@@ -139,3 +140,15 @@ def test_day_selection_reads_the_purchase_log_once(spark, data_root, name):
     assert "isFinalPlan=true" in final
     assert final.count("purchases.parquet") == 1
     assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize(
+    "name", ["customer_spend", "customer_points", "customer_points_as_of", "monthly_points_cashback"]
+)
+def test_sums_over_dish_joins_shuffle_the_purchase_log_once(spark, data_root, name):
+    """Joined only to the menu and rules, purchase rows are summed with one exchange of
+    partial sums; no separate exchange collapses them first."""
+    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")), "simple")
+    initial = plan.split("== Physical Plan ==")[-1]
+    assert initial.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in initial
