@@ -1,7 +1,8 @@
 """Predictive jobs: scores are honest on customers held out of training, outputs are sane.
 
 The churn and conversion models never train on customers whose id is a multiple of 5;
-their area under the ROC curve is measured on exactly those customers.
+their area under the ROC curve is measured on exactly those customers. The demand
+forecast is judged on the last four weeks of the log, forecast from the weeks before.
 """
 
 from __future__ import annotations
@@ -139,3 +140,47 @@ def test_demand_forecast_covers_every_listed_dish_for_four_weeks(spark, data_roo
     days = {r.forecast_date for r in rows}
     assert len(days) == 28 and min(days) > last_day
     assert all(r.forecast_purchases >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_beats_flat_baselines_on_held_out_weeks(spark, data_root, folder):
+    """Forecast the last four weeks from the history before them and compare with what was
+    bought: the weekday average must have a smaller mean absolute error per dish-day than
+    each dish's mean over its whole history, and than forecasting nothing."""
+    from pyspark.sql import functions as F
+
+    from tiffin.plans.models import product_demand_forecast
+    from tiffin.sources.tables import read_tables
+
+    base_dir = folder_path(data_root, folder)
+    t = read_tables(spark, base_dir)
+    last_day = duckdb_rows(base_dir, "SELECT MAX(order_date) FROM purchases")[1][0][0]
+    cut = F.date_sub(F.lit(last_day), 28)
+    history = t.purchases.where(F.col("order_date") <= cut)
+    listed = t.menu_products.select("product_id").distinct()
+    forecast = product_demand_forecast(history, t.menu_products)
+    actual = (
+        t.purchases.where(F.col("order_date") > cut)
+        .join(listed, "product_id", "left_semi")
+        .groupBy("product_id", F.col("order_date").alias("forecast_date"))
+        .agg(F.count(F.lit(1)).alias("actual"))
+    )
+    days = history.select(F.datediff(F.max("order_date"), F.min("order_date")) + 1).scalar()
+    flat = (
+        history.join(listed, "product_id", "left_semi")
+        .groupBy("product_id")
+        .agg((F.count(F.lit(1)) / days).alias("flat"))
+    )
+    scored = (
+        forecast.join(actual, ["product_id", "forecast_date"], "left")
+        .join(flat, "product_id", "left")
+        .fillna(0, ["actual"])
+        .fillna(0.0, ["flat"])
+    )
+    err = scored.agg(
+        F.avg(F.abs(F.col("forecast_purchases") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
+        F.avg(F.col("actual")).alias("zero"),
+    ).first()
+    assert err.model < err.flat
+    assert err.model < err.zero
