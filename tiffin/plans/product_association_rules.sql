@@ -14,11 +14,10 @@ WITH b AS (
     HAVING COUNT(*) >= 5
 )
 SELECT p.antecedent, p.consequent, CAST(p.user_days AS BIGINT) AS user_days,
-       CAST(p.user_days AS DOUBLE) / t.baskets AS support,
+       CAST(p.user_days AS DOUBLE) / (SELECT baskets FROM total) AS support,
        CAST(p.user_days AS DOUBLE) / nx.n AS confidence,
-       (CAST(p.user_days AS DOUBLE) / nx.n) / (CAST(ny.n AS DOUBLE) / t.baskets) AS lift
+       (CAST(p.user_days AS DOUBLE) / nx.n) / (CAST(ny.n AS DOUBLE) / (SELECT baskets FROM total)) AS lift
 FROM pairs p
 JOIN n nx ON nx.product_id = p.antecedent
 JOIN n ny ON ny.product_id = p.consequent
-CROSS JOIN total t
 WHERE CAST(p.user_days AS DOUBLE) / nx.n >= 0.1
