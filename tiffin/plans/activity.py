@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import month_start
-from tiffin.functions.points import units_to_points
+from tiffin.functions.points import point_units, units_to_points
 from tiffin.functions.text import normalise_city
 from tiffin.operators.joins import (
-    first_join_dates,
     member_on_day,
-    purchase_lines,
     purchase_units,
     with_listed_price,
     with_listings,
+    with_rules,
 )
 from tiffin.operators.ranking import (
     rows_before_by_value,
@@ -30,7 +29,6 @@ from tiffin.operators.ranking import (
     top_with_ties,
 )
 from tiffin.plans.customers import spend_per_customer
-from tiffin.plans.rewards import earned_points
 
 DEFAULT_AS_OF = dt.date(2021, 12, 31)
 
@@ -354,29 +352,33 @@ def customer_profile(
 ) -> DataFrame:
     """One row per registered customer: signup, membership, visits, dates, spend and points.
 
-    Each part is an aggregate keyed by customer, joined to the customer list.
+    Each part is an aggregate keyed by customer, joined to the customer list. The purchase
+    log is read and shuffled once: each dish's listings and earning rule are first folded
+    into one row per dish (summed list price and summed exact point units over its
+    listings), so a single left join and a single aggregate give the counts, dates, spend
+    and points together. Unlisted dishes join NULLs, which the sums skip.
     """
     users = app_users.groupBy("user_id").agg(F.min("signup_date").alias("signup_date"))
-    named = gold_members.groupBy("user_id").agg(F.lit(True).alias("_named"))
-    joined = first_join_dates(gold_members)
-    activity = purchases.groupBy("user_id").agg(
+    members = gold_members.groupBy("user_id").agg(
+        F.lit(True).alias("_named"), F.min("member_since").alias("member_since")
+    )
+    dishes = (
+        with_rules(menu_products.select("product_id", "price"), point_rules)
+        .groupBy("product_id")
+        .agg(
+            F.sum("price").alias("_dish_price"),
+            F.sum(point_units(F.col("price"), F.col("spend_per_point"))).alias("_dish_units"),
+        )
+    )
+    activity = purchases.join(dishes, "product_id", "left").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchase_rows"),
         F.count_distinct("order_date").alias("visit_days"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
+        F.sum("_dish_price").cast("long").alias("total_amount"),
+        units_to_points(F.sum("_dish_units")).alias("total_points"),
     )
-    lines = purchase_lines(purchases, ["user_id", "product_id"])
-    earned = earned_points(lines, menu_products, point_rules)
-    money = earned.groupBy("user_id").agg(
-        F.sum(F.col("price") * F.col("units")).cast("long").alias("total_amount"),
-        units_to_points(F.sum("point_units")).alias("total_points"),
-    )
-    profile = (
-        users.join(named, "user_id", "left")
-        .join(joined, "user_id", "left")
-        .join(activity, "user_id", "left")
-        .join(money, "user_id", "left")
-    )
+    profile = users.join(members, "user_id", "left").join(activity, "user_id", "left")
     return profile.select(
         "user_id",
         "signup_date",
