@@ -1,8 +1,8 @@
 """Ordering activity over time: revenue, visits, gaps, streaks, recency, cities.
 
 As elsewhere, purchases are collapsed to the grain an analysis needs before a join on
-the customer, and windows only ever run over per-(customer, day) rows, whose number per customer is
-bounded by the calendar rather than by how much the customer buys.
+the customer, and windows only ever run over per-(customer, day) rows, whose number per
+customer is bounded by the calendar rather than by how much the customer buys.
 """
 
 from __future__ import annotations
