@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +71,9 @@ def latest_values(
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     try:
         stored = spark.read.schema(full).parquet(sink)
-    except Exception:
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = stored.groupBy(*keys).agg(
