@@ -14,3 +14,9 @@ def computed(df: DataFrame, *keep: str, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select(*keep, F.inline(F.array(fields)))
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with its columns renamed by number, so that no name clashes with a helper column."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), names

@@ -27,8 +27,8 @@ def pack_training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
-    """``docs`` packed by bytes of text; copies are texts equal but for case and white space."""
-    words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
+    """``docs`` packed by bytes of text; copies are texts equal but for white space."""
+    words = F.trim(F.regexp_replace("text", r"\s+", " "))
     copies = F.when(F.length(words) > 0, F.xxhash64(words))
     return packing.pack_documents(docs, SEQUENCE_BYTES, "doc_id", F.octet_length("text"), F.col("source"), copies)
 

@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import computed
+from tiffin.llm.columns import computed, numbered
 
 # Each pattern starts only where a run of its first class starts or the last match ended (\G),
 # and its repeats are possessive: the leftmost matches are the same, but a long run without a
@@ -181,19 +181,21 @@ def _margin(features: Column, trees: tuple[tuple[float, tuple], ...]) -> Column:
 
 
 def _found(docs: DataFrame, text: str) -> DataFrame:
-    """``row`` (all columns), its text, base spans, and all spans, both in order."""
+    """The numbered columns, the text, its base spans and all spans, both in order."""
     trees, threshold = trained_trees()
-    whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    at = docs.columns.index(text)
+    docs, own = numbered(docs)
+    whole = docs.select(*own, F.coalesce(own[at], F.lit("")).alias("text"))
     valid = lambda kind: lambda span: _valid(kind, span["match"])
     base = {
         kind: F.when(F.col("text").rlike(HINTS[kind]), F.filter(_matches("text", kind, i, pattern), valid(kind)))
         for i, (kind, pattern) in enumerate(KINDS.items())
     }
     proposed = [_matches("text", kind, len(KINDS) + i, pattern) for i, (kind, pattern) in enumerate(PROPOSALS.items())]
-    spans = computed(whole, "row", "text", **base, proposed=F.when(F.col("text").rlike(PROPOSAL_HINT), F.concat(*proposed)))
+    spans = computed(whole, *own, "text", **base, proposed=F.when(F.col("text").rlike(PROPOSAL_HINT), F.concat(*proposed)))
     nothing = F.array().cast(SPANS)
     known = computed(
-        spans, "row", "text", base=F.sort_array(F.concat(*[F.coalesce(kind, nothing) for kind in KINDS])), proposed=F.coalesce("proposed", nothing)
+        spans, *own, "text", base=F.sort_array(F.concat(*[F.coalesce(kind, nothing) for kind in KINDS])), proposed=F.coalesce("proposed", nothing)
     )
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     described = lambda s: F.struct(
@@ -201,16 +203,16 @@ def _found(docs: DataFrame, text: str) -> DataFrame:
         F.array(*_features(F.substr("text", F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))), s["match"])).alias("features"),
     )
     fresh = computed(
-        known, "row", "text", "base",
+        known, *own, "text", "base",
         proposed=F.transform(F.filter("proposed", lambda s: ~F.exists("base", lambda b: overlap(s, b))), described),
     )
     accepted = computed(
-        fresh, "row", "text", "base", added=F.filter("proposed", lambda s: _margin(s["features"], trees) >= threshold)
+        fresh, *own, "text", "base", added=F.filter("proposed", lambda s: _margin(s["features"], trees) >= threshold)
     )
     # Where two proposals overlap, the one that starts first (then the earlier generator) stays.
     first = F.filter("added", lambda s: ~F.exists("added", lambda o: overlap(s, o) & (F.struct(o["start"], o["order"]) < F.struct(s["start"], s["order"]))))
     plain = F.transform(first, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "order", "end", "kind", "match")]))
-    return computed(accepted, "row", "text", "base", spans=F.sort_array(F.concat("base", plain)))
+    return computed(accepted, *own, "text", "base", spans=F.sort_array(F.concat("base", plain)))
 
 
 def _of_kind(kind: str):
@@ -227,7 +229,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``base`` lists those found by the fixed patterns, ``spans`` also the accepted proposals.
     """
     return _found(docs, text).select(
-        F.col("row")[key].alias(key),
+        F.col(numbered(docs)[1][docs.columns.index(key)]).alias(key),
         *[F.size(F.filter("base", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS],
         _listed("base").alias("base"),
         _listed("spans").alias("spans"),
@@ -244,7 +246,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     rest = lambda done: F.concat(done["out"], F.substr("text", done["end"] + 1, F.char_length("text")))
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), step, rest)
-    redacted = F.when(F.size("spans") > 0, clean).otherwise(F.col("row")[text])
-    return computed(_found(docs, text), "row", clean=redacted).select(
-        *[F.col("clean").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
-    )
+    own = numbered(docs)[1]
+    at = docs.columns.index(text)
+    redacted = F.when(F.size("spans") > 0, clean).otherwise(F.col(own[at]))
+    found = _found(docs, text).select(*own, redacted.alias("redacted"))
+    return found.select(*own[:at], "redacted", *own[at + 1 :]).toDF(*docs.columns)

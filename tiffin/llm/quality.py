@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import computed
+from tiffin.llm.columns import computed, numbered
 
 # White space between words: space and the ASCII controls from tab to carriage return.
 SPACE = r"[ \t-\r]+"
@@ -29,12 +29,12 @@ WINDOW = 8  # words in a repeated passage
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# The most frequent function words of each language.
+# The most frequent function words of each language that have no accents.
 COMMON_WORDS = {
-    "en": "the of and to in a is that for it with as was on are be by this from or".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur".split(),
-    "es": "de la que el en y a los del se las por un para con no una su al es".split(),
+    "en": "the of and to in is that for it with as was".split(),
+    "de": "der die und in den von zu das mit sich des ist".split(),
+    "fr": "de la le et les des en un une que est pour".split(),
+    "es": "de la que el en y a los del se las por".split(),
 }
 VOCABULARY = sorted({word for words in COMMON_WORDS.values() for word in words})
 
@@ -57,24 +57,27 @@ def _removed(text: str, pattern: str) -> Column:
 
 
 def _counted(docs: DataFrame, text: str) -> DataFrame:
-    """Each document as ``row``, with its words and the counts of both histograms.
+    """Each document's numbered columns, its words and the counts of both histograms.
 
     The last count of each histogram is that of everything else.
     """
-    whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    at = docs.columns.index(text)
+    docs, own = numbered(docs)
+    whole = docs.select(*own, F.coalesce(own[at], F.lit("")).alias("text"))
     split = computed(
         whole,
-        "row",
+        *own,
         "text",
         # Lower-case letters are most of any prose: the other classes are counted without them.
         rest=F.regexp_replace("text", r"\p{Ll}+", ""),
         words=F.array_remove(F.split("text", SPACE), ""),
-        common=F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda word: word.isin(VOCABULARY)),
     )
+    # Words with a capital or a comma do not count as common: their share is small and steady.
+    split = split.withColumn("common", F.filter("words", lambda word: word.isin(VOCABULARY)))
     classes = [r"\p{Lu}+", r"\p{Nd}+", SPACE, PUNCTUATION + "+"]
     counts = computed(
         split,
-        "row",
+        *own,
         "text",
         "rest",
         "words",
@@ -82,13 +85,13 @@ def _counted(docs: DataFrame, text: str) -> DataFrame:
         n_rest=F.char_length("rest"),
         n_words=F.size("words"),
         classes=F.array(*[_removed("rest", c) for c in classes]),
-        hits=F.array(*[F.size("common") - F.size(F.array_remove("common", w)) for w in VOCABULARY]),
+        hits=F.transform(F.lit(VOCABULARY), lambda word: F.size("common") - F.size(F.array_remove("common", word))),
         n_common=F.size("common"),
     )
     other = F.col("n_rest") - sum((F.col("classes")[i] for i in range(1, len(classes))), F.col("classes")[0])
     return computed(
         counts,
-        "row",
+        *own,
         "text",
         "rest",
         "words",
@@ -170,17 +173,19 @@ def _repeated_words(windows: str, ordered: str) -> tuple[Column, Column]:
 
 
 def _judged(docs: DataFrame, references: Mapping[str, tuple[list[float], list[float]]], text: str) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.col("n_words") - WINDOW + 1)
+    own = numbered(docs)[1]
+    starts = F.sequence(F.lit(0), F.col("n_words") - WINDOW)
     measured = computed(
         _counted(docs, text),
-        "row",
+        *own,
         "n_words",
         word_chars=F.char_length(F.array_join("words", "")).cast("long"),
         n_symbols=_removed("rest", SYMBOLS + "+").cast("long"),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
         windows=F.when(
             F.col("n_words") >= WINDOW,
-            F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))),
+            # Item by item: slice() would copy the whole array for each window.
+            F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])),
         ),
         character_distance=F.when(
             F.col("n_chars") >= MIN_CHARACTERS,
@@ -192,7 +197,7 @@ def _judged(docs: DataFrame, references: Mapping[str, tuple[list[float], list[fl
         ),
     )
     in_order, covered = _repeated_words("windows", "ordered")
-    known = ("row", "n_words", "word_chars", "n_symbols", "lines", "character_distance", "word_distance")
+    known = (*own, "n_words", "word_chars", "n_symbols", "lines", "character_distance", "word_distance")
     counted = computed(
         computed(measured, *known, ordered=in_order),
         *[c for c in known if c not in ("n_words", "lines")],
@@ -223,8 +228,9 @@ def quality_report(
     (under 20 words, or over 30% repeated words) or the text diverges from every language.
     Distances are null below their minimum length.
     """
+    own = numbered(docs)[1]
     return _judged(docs, references, text).select(
-        F.col("row")[key].alias(key),
+        F.col(own[docs.columns.index(key)]).alias(key),
         "n_words",
         "word_chars",
         "n_symbols",
@@ -243,4 +249,4 @@ def keep_good(
     text: str = "text",
 ) -> DataFrame:
     """The documents whose verdict is ``kept``, with their own columns."""
-    return _judged(docs, references, text).where("kept").select("row.*")
+    return _judged(docs, references, text).where("kept").select(*numbered(docs)[1]).toDF(*docs.columns)
