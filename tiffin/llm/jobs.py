@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, near_duplicates, packing, personal_data, quality
+from tiffin.llm import (
+    bpe,
+    language,
+    licenses,
+    main_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    toxicity,
+)
 
 # Bytes of text in one training sequence.
 SEQUENCE_BYTES = 8_192
@@ -69,3 +80,32 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return near_duplicates.near_duplicate_components(_table(spark, base_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    docs = _table(spark, base_dir, "documents")
+    return docs.select("doc_id", licenses.license_notices(F.col("text")).alias("l")).select("doc_id", "l.*")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of abuse in every document (0 to 2), learned from ``labels``.
+
+    From an expected severity of 0.5 on a document counts as toxic.
+    """
+    docs = _table(spark, base_dir, "documents")
+    labelled = docs.join(_table(spark, base_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = toxicity.fit_severity(toxicity.grades_from_labels(labelled))
+    severity = toxicity.expected_severity(F.col("text"), model).alias("severity")
+    return docs.select("doc_id", severity).withColumn("toxic", F.col("severity") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(_table(spark, base_dir, "pages"))

@@ -2,7 +2,7 @@
 
 The trees are grown on a bounded sample and sent to all tasks; every vector is then filed under
 its leaf in each tree. A query walks all trees at once through one priority queue: the side of a
-split it lies on is free, the other side costs its distance from the split, and the cheapest
+split it lies on is free, the other side adds its squared distance from the split, and the cheapest
 branch of any tree comes next until enough leaves are reached. Vectors in those leaves are
 ranked by their exact cosine in double precision.
 
@@ -26,9 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SAMPLE = 50_000  # vectors the trees are grown on, at most about this many
-TREES = 12
-LEAF = 48  # sampled vectors in a leaf, at most, unless they are equal
-VISITED = 60  # leaves a query reaches
+# With many dimensions the nearest vectors spread over many leaves: a tenth of all leaves must be
+# reached for a recall of 0.9 or more. As the trees have a bounded size, so has that number.
+TREES = 6
+LEAF = 400  # sampled vectors in a leaf, at most, unless they are equal
+VISITED = 160  # leaves a query reaches
 SEED = 23
 
 
@@ -83,7 +85,7 @@ def search(forest: list[Tree], vector: np.ndarray) -> list[tuple[int, int]]:
         while node >= 0:
             height = float(heights[t][node])
             near, far = (1, 0) if height > 0 else (0, 1)
-            heappush(queue, (max(cost, abs(height)), t, int(forest[t].children[node, far])))
+            heappush(queue, (cost + height * height, t, int(forest[t].children[node, far])))
             node = int(forest[t].children[node, near])
         found.append((t, -1 - node))
     return found
@@ -93,7 +95,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int, key: str = "
     """``query_id, rank, <key>, score``: the k nearest rows found for every row where ``queries`` holds."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists(vector, lambda x: x != 0)).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), queries.alias("query")
+        F.col(key).cast("long").alias("id"), F.col(vector).alias("v"), queries.alias("query")
     )
     total = usable.count()
     sample = usable.sample(min(1.0, SAMPLE / max(total, 1)), SEED).select("v").toPandas()["v"]
@@ -124,17 +126,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int, key: str = "
     same = usable.where(F.size("v") == length)
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     filed = same.select("id", "v", first.alias("copy")).where(F.col("copy") <= k + 1).select("id", "v")
-    schema = "id long, v array<double>, tree long, leaf long"
+    schema = f"id long, v {same.schema['v'].dataType.simpleString()}, tree long, leaf long"
     index = filed.mapInPandas(file, schema)
     asked = same.where("query").select("id", "v").mapInPandas(route, schema)
 
     def rank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})
-        ids, rows = held["id"].to_numpy(), np.stack(held["v"].to_numpy())
+        ids, rows = held["id"].to_numpy(), np.stack(held["v"].to_numpy()).astype(np.float64)
         norms = np.linalg.norm(rows, axis=1)
         found = []
-        for query, v in zip(asking["id"], asking["v"]):
+        for query, v in zip(asking["id"], np.stack(asking["v"].to_numpy()).astype(np.float64)):
             # Summed vector by vector, so that equal vectors get equal scores in every leaf.
             scores = (rows * v).sum(axis=1) / (norms * np.linalg.norm(v))
             scores[ids == query] = -np.inf
