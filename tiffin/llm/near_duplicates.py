@@ -9,9 +9,9 @@ smallest key reachable from each document by links.
    ``BANDS`` bands differ with a chance of one in a billion, and higher similarity is safer.
    Pairs whose min-hash bits rule out a link are dropped; what stays connected is a cluster.
 3. Each cluster is joined in blocks of bounded size. A block stores its sets, in one global
-   token order, in a prefix tree. A set walks the tree once: sets with a common beginning share
-   the count of its overlap, and a branch is left as soon as the tokens that remain cannot
-   reach the needed overlap, or when all sets below it are already in the set's component.
+   token order, in a prefix tree. All sets walk the tree together: a common beginning is compared
+   once for all sets that have it, and a set leaves a branch as soon as the tokens that remain
+   there cannot reach the needed overlap.
    A cluster too large for a block is cut into chunks, and only sets that are not yet in the
    cluster's main component have to meet every chunk.
 
@@ -39,8 +39,9 @@ BANDS, ROWS = 52, 5
 BITS = 256
 # Equal bits expected at the least similarity are 0.9 of BITS; this is six deviations below.
 MIN_EQUAL_BITS = 201
-PAIRED = 64  # sets in a band up to which all pairs are looked at; larger bands form a star
+PAIRED = 8  # sets in a band up to which all pairs are looked at; larger bands form a star
 BLOCK = 1_000
+CELLS = 1 << 26  # of the table of sets and tokens that walk a tree together
 
 _rng = np.random.default_rng(11)
 WORD_FACTORS = _rng.integers(1 << 62, size=WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,7 +126,7 @@ def _tree(sets: list[np.ndarray]) -> list[tuple[int, int, int, int, list[int]]]:
 def link_sets(sets: list[np.ndarray], known: np.ndarray | None = None) -> np.ndarray:
     """Component of each of the distinct ``sets``, as the smallest position in it.
 
-    ``known`` gives components found before; their members are not compared again.
+    ``known`` gives components found before.
     """
     # Tokens that most sets hold come first, so that beginnings are shared.
     tokens, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -140,28 +141,29 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray | None = None) -> np.nda
     least = [int(sizes[low:high].min()) for low, high, *_ in nodes]
     most = [int(sizes[low:high].max()) for low, high, *_ in nodes]
     component = np.arange(len(sets)) if known is None else np.unique(known[places], return_inverse=True)[1]
-    held = np.zeros(len(tokens) + 1, np.int64)
-    for x, own in enumerate(ordered):
-        held[own] = 1
-        size = len(own)
-        waiting = [(0, 0)]
+    together = max(1, CELLS // len(tokens))
+    for start in range(0, len(sets), together):
+        walkers = ordered[start : start + together]
+        held = np.zeros((len(tokens), len(walkers)), np.uint8)
+        for column, own in enumerate(walkers):
+            held[own, column] = 1
+        waiting = [(0, np.arange(len(walkers)), np.zeros(len(walkers), np.int64))]
         while waiting:
-            at, overlap = waiting.pop()
+            at, here, overlap = waiting.pop()
             low, high, before, after, children = nodes[at]
-            if high <= x + 1 or (component[max(low, x) : high] == component[x]).all():
-                continue
             run = ordered[low][before:after]
-            overlap += int(held[run].sum())
-            left = size - (int(np.searchsorted(own, run[-1], "right")) if len(run) else overlap)
-            reach = overlap + min(most[at] - after, left)
+            overlap = overlap + held[np.ix_(run, here)].sum(axis=0, dtype=np.int64)
+            size = sizes[start + here]
+            reach = overlap + np.minimum(most[at] - after, size - overlap)
             # Similarity of 80% needs an overlap of 80/180 of both sizes together.
-            if (100 + PERCENT) * reach < PERCENT * (size + least[at]):
-                continue
-            if high - low == 1:
-                component[component == component[low]] = component[x]
-            else:
-                waiting += [(child, overlap) for child in children]
-        held[own] = 0
+            stay = (100 + PERCENT) * reach >= PERCENT * (size + least[at])
+            here, overlap = here[stay], overlap[stay]
+            if high - low > 1 and len(here):
+                waiting += [(child, here, overlap) for child in children]
+            elif len(here):
+                joined = np.unique(component[[low, *(start + here)]])
+                if len(joined) > 1:
+                    component[np.isin(component, joined)] = joined[0]
     out = np.empty(len(sets), np.int64)
     out[places] = component
     first = np.unique(out, return_index=True, return_inverse=True)
