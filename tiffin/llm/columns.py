@@ -20,3 +20,9 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     """``docs`` with its columns renamed by number, so that no name clashes with a helper column."""
     names = [f"column_{i}" for i in range(len(docs.columns))]
     return docs.toDF(*names), names
+
+
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder: it is computed once and outlives executors."""
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.parquet(f"{folder}/{name}")

@@ -62,8 +62,7 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, distances from ordinary prose and verdict of every document."""
-    docs = _table(spark, base_dir, "documents")
-    return quality.quality_report(docs, quality.fit_references(docs))
+    return quality.quality_report(_table(spark, base_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

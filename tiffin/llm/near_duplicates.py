@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.columns import written
 from tiffin.plans.baskets import connected_components
 from tiffin.session import run_folder
 
@@ -178,17 +179,11 @@ def _join_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"src": block["key"], "dst": block["key"].to_numpy()[component]})
 
 
-def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` as a table in the shared folder: it is computed once and outlives executors."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
 def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     """Edges (src, dst) that connect all sets which may link."""
     banded = sets.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
-    members = _written(banded.join(shared, "band"), folder, "members")
+    members = written(banded.join(shared, "band"), folder, "members")
     few = members.where(F.col("n") <= PAIRED)
     pairs = (
         few.select("band", F.col("key").alias("src"))
@@ -210,17 +205,17 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     folder = run_folder(spark, "near_duplicates")
     whole = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = whole.schema["key"].dataType.simpleString()
-    signed = _written(
+    signed = written(
         whole.mapInPandas(_signatures, f"key {kind}, n long, digest binary, bands array<long>, bits array<long>"),
         folder, "signatures",
     )
     filled = signed.where("n > 0")
     folded = filled.groupBy("digest").agg(F.min("key").alias("first"))
-    sets = _written(
+    sets = written(
         filled.join(folded, ["digest"]).where(F.col("key") == F.col("first")).select("key", "bands", "bits"), folder, "sets"
     )
-    edges = _written(_candidates(sets, folder), folder, "edges")
-    links = _written(_links(spark, whole, edges, kind, folder), folder, "links")
+    edges = written(_candidates(sets, folder), folder, "edges")
+    links = written(_links(spark, whole, edges, kind, folder), folder, "links")
     moved = links.where("src != dst").select(F.col("src").alias("first"), F.col("dst").alias("component"))
     named = folded.join(moved, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     return signed.join(named, "digest", "left").select(
@@ -234,11 +229,11 @@ def _links(spark: SparkSession, whole: DataFrame, edges: DataFrame, kind: str, f
     chunks = F.ceil(F.count("*") / BLOCK).alias("chunks")
     clustered = found.join(found.groupBy("cluster").agg(chunks), "cluster")
     clustered = clustered.withColumn("chunk", F.pmod(F.xxhash64("key"), F.col("chunks")))
-    texts = _written(whole.join(clustered, "key"), folder, "texts")
+    texts = written(whole.join(clustered, "key"), folder, "texts")
     # The cluster's smallest key goes to all its chunks, and so ties their components together.
     everywhere = F.when(F.col("key") == F.col("cluster"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("chunk"))
     schema = f"src {kind}, dst {kind}"
-    first = _written(
+    first = written(
         texts.select("key", "text", "cluster", F.explode(everywhere).alias("chunk"), F.col("key").alias("component"))
         .groupBy("cluster", "chunk").applyInPandas(_join_block, schema),
         folder, "first_links",
@@ -260,5 +255,5 @@ def _links(spark: SparkSession, whole: DataFrame, edges: DataFrame, kind: str, f
     left = loose.select(*columns, group.alias("group"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     right = parts.select(*columns, F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "chunk")
     second = left.union(right).groupBy("cluster", "group", "chunk").applyInPandas(_join_block, schema)
-    every = _written(first.union(second), folder, "all_links")
+    every = written(first.union(second), folder, "all_links")
     return connected_components(spark, every).select(F.col("vertex").alias("src"), F.col("component").alias("dst"))

@@ -1,13 +1,14 @@
 """Document quality rules from counts of words, lines and repeats, and from how far a text's
 character classes and common words diverge from those of ordinary prose.
 
-``fit_references`` describes ordinary prose of each language by two histograms: the share of
-each character class, and the share of each common word. ``quality_report`` compares every
-document with them by Jensen-Shannon distance (0: same shares, 1: nothing in common) and
-rejects documents far from every language. Short texts have histograms too coarse to judge,
+Ordinary prose of each language is described by two histograms: the share of each character
+class, and the share of each common word. Every document is compared with them by
+Jensen-Shannon distance (0: same shares, 1: nothing in common), and documents far from every
+language are rejected. Short texts have histograms too coarse to judge,
 so each comparison applies from a minimum length on.
 
-Everything is built-in column functions; the only data that reach the driver are the
+Each text is read once: its counts are written to the shared folder, and both the histograms of
+the languages and the verdicts come from them. Everything is built-in column functions; the only data that reach the driver are the
 median shares of each language in ``COMMON_WORDS``.
 
 Defined cases: a null text counts as empty; an empty text has zero words and fails the
@@ -16,12 +17,13 @@ base rule on length; repeated rows are each reported; an empty table gives an em
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import computed, numbered
+from tiffin.llm.columns import computed, numbered, written
+from tiffin.session import run_folder
 
 # White space between words: space and the ASCII controls from tab to carriage return.
 SPACE = r"[ \t-\r]+"
@@ -102,7 +104,7 @@ def _counted(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def fit_references(docs: DataFrame, text: str = "text") -> dict[str, tuple[list[float], list[float]]]:
+def fit_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Median character-class and common-word shares of each language, over all documents.
 
     A document counts towards the language whose common words it uses most. Medians keep
@@ -117,7 +119,7 @@ def fit_references(docs: DataFrame, text: str = "text") -> dict[str, tuple[list[
     share = lambda counts, size: F.transform(counts, lambda n: n / F.col(size))
     rows = (
         computed(
-            _counted(docs, text),
+            measured,
             language=F.when(long_enough, language),
             shares=F.when(long_enough, F.concat(share("characters", "n_chars"), share("common", "n_words"))),
         )
@@ -172,54 +174,65 @@ def _repeated_words(windows: str, ordered: str) -> tuple[Column, Column]:
     return in_order, F.coalesce(covered, F.lit(0))
 
 
-def _judged(docs: DataFrame, references: Mapping[str, tuple[list[float], list[float]]], text: str) -> DataFrame:
-    own = numbered(docs)[1]
-    starts = F.sequence(F.lit(0), F.col("n_words") - WINDOW)
+def _window_hashes(hashes: str) -> Column:
+    """A hash of each ``WINDOW`` hashes in a row: of two, then of two such pairs, and so on."""
+    windows, width = F.col(hashes), 1
+    while width < WINDOW:
+        count = F.size(hashes) - 2 * width + 1
+        pairs = lambda array: F.zip_with(
+            F.slice(array, 1, count), F.slice(array, 1 + width, count), lambda a, b: F.xxhash64(a, b)
+        )
+        # The inner array is bound once as a lambda's argument, as it is used twice.
+        windows = F.transform(F.array(windows), pairs)[0]
+        width *= 2
+    return F.when(F.size(hashes) >= WINDOW, windows)
+
+
+def measure(docs: DataFrame, columns: Sequence[str], text: str = "text") -> DataFrame:
+    """Counts of every document, with those of its own ``columns`` (numbered) that are asked for."""
+    own = [name for name, column in zip(numbered(docs)[1], docs.columns) if column in columns]
+    known = (*own, "n_chars", "n_words", "characters", "common")
     measured = computed(
         _counted(docs, text),
-        *own,
-        "n_words",
+        *known,
         word_chars=F.char_length(F.array_join("words", "")).cast("long"),
         n_symbols=_removed("rest", SYMBOLS + "+").cast("long"),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
-        windows=F.when(
-            F.col("n_words") >= WINDOW,
-            # Item by item: slice() would copy the whole array for each window.
-            F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])),
-        ),
-        character_distance=F.when(
-            F.col("n_chars") >= MIN_CHARACTERS,
-            _nearest("characters", "n_chars", [c for c, _ in references.values()]),
-        ),
-        word_distance=F.when(
-            F.col("n_words") >= MIN_HISTOGRAM_WORDS,
-            _nearest("common", "n_words", [w for _, w in references.values()]),
-        ),
+        hashes=F.transform("words", lambda word: F.xxhash64(word)),
     )
+    known = (*known, "word_chars", "n_symbols", "lines")
+    measured = computed(measured, *known, windows=_window_hashes("hashes"))
     in_order, covered = _repeated_words("windows", "ordered")
-    known = (*own, "n_words", "word_chars", "n_symbols", "lines", "character_distance", "word_distance")
-    counted = computed(
+    return computed(
         computed(measured, *known, ordered=in_order),
-        *[c for c in known if c not in ("n_words", "lines")],
-        n_words=F.col("n_words").cast("long"),
+        *known[:-1],
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         n_repeat_words=covered.cast("long"),
     )
+
+
+def _judged(docs: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
+    """``measure``, with distances and verdict."""
+    measured = written(measure(docs, columns, text), run_folder(docs.sparkSession, "quality"), "measured")
+    references = fit_references(measured).values()
+    compared = measured.withColumns({
+        "character_distance": F.when(
+            F.col("n_chars") >= MIN_CHARACTERS, _nearest("characters", "n_chars", [c for c, _ in references])
+        ),
+        "word_distance": F.when(
+            F.col("n_words") >= MIN_HISTOGRAM_WORDS, _nearest("common", "n_words", [w for _, w in references])
+        ),
+    })
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     characters = F.coalesce("character_distance", F.lit(0.0))
     both = F.coalesce(F.col("character_distance") + F.col("word_distance"), F.lit(0.0))
     diverges = (characters > MAX_CHARACTER_DISTANCE) | (both > MAX_SUM_OF_DISTANCES)
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & ~diverges)
+    return computed(compared, *compared.columns, base_failed=failed, kept=~failed & ~diverges)
 
 
-def quality_report(
-    docs: DataFrame,
-    references: Mapping[str, tuple[list[float], list[float]]],
-    key: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
+def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its counts, distances and verdict.
 
     ``n_dup_lines`` counts lines holding a word that equal an earlier line;
@@ -228,10 +241,9 @@ def quality_report(
     (under 20 words, or over 30% repeated words) or the text diverges from every language.
     Distances are null below their minimum length.
     """
-    own = numbered(docs)[1]
-    return _judged(docs, references, text).select(
-        F.col(own[docs.columns.index(key)]).alias(key),
-        "n_words",
+    return _judged(docs, [key], text).select(
+        F.col(numbered(docs)[1][docs.columns.index(key)]).alias(key),
+        F.col("n_words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
         "n_dup_lines",
@@ -243,10 +255,6 @@ def quality_report(
     )
 
 
-def keep_good(
-    docs: DataFrame,
-    references: Mapping[str, tuple[list[float], list[float]]],
-    text: str = "text",
-) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents whose verdict is ``kept``, with their own columns."""
-    return _judged(docs, references, text).where("kept").select(*numbered(docs)[1]).toDF(*docs.columns)
+    return _judged(docs, docs.columns, text).where("kept").select(*numbered(docs)[1]).toDF(*docs.columns)
