@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.licenses import words_of
 
 # At most about this many graded texts are used to fit the model, on the driver.
-TRAINING_TEXTS = 8_000
+TRAINING_TEXTS = 4_000
 LEAST_TEXTS = 5  # that hold a feature word
 DEVIATIONS = 6.0  # by which its count in abusive texts exceeds or misses the expected one
 STEPS, RATE, PENALTY = 600, 0.5, 1e-4
