@@ -128,6 +128,13 @@ def test_recommendations_are_new_listed_dishes(spark, data_root):
         assert r.product_id in listed
         per_user[r.user_id] = per_user.get(r.user_id, 0) + 1
     assert max(per_user.values()) <= 10 + 5
+    # Heavy buyers get a full list too, as far as there are dishes they have not bought.
+    mine: dict[int, set[int]] = {}
+    for user_id, product_id in bought:
+        if product_id in listed:
+            mine.setdefault(user_id, set()).add(product_id)
+    sold = set().union(*mine.values())
+    assert all(per_user.get(u, 0) >= min(10, len(sold - dishes)) for u, dishes in mine.items())
     assert all(r.rnk >= 1 for r in rows)
 
 
