@@ -184,11 +184,14 @@ def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     banded = sets.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
     members = written(banded.join(shared, "band"), folder, "members")
-    few = members.where(F.col("n") <= PAIRED)
+    # Sets that have the same hub are connected by the stars, and need no pair of their own.
+    hubs = members.where(F.col("n") > PAIRED).groupBy("key").agg(F.min("first").alias("hub"))
+    few = members.where(F.col("n") <= PAIRED).join(hubs, "key", "left").withColumn("hub", F.coalesce("hub", "key"))
+    end = lambda name: few.select("band", F.col("key").alias(name), F.col("hub").alias(f"{name}_hub"))
     pairs = (
-        few.select("band", F.col("key").alias("src"))
-        .join(few.select("band", F.col("key").alias("dst")), "band")
-        .where("src < dst")
+        end("src")
+        .join(end("dst"), "band")
+        .where("src < dst and src_hub != dst_hub")
         .select("src", "dst")
         .distinct()
     )
