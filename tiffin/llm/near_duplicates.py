@@ -185,8 +185,10 @@ def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
     members = written(banded.join(shared, "band"), folder, "members")
     # Sets that have the same hub are connected by the stars, and need no pair of their own.
-    hubs = members.where(F.col("n") > PAIRED).groupBy("key").agg(F.min("first").alias("hub"))
-    few = members.where(F.col("n") <= PAIRED).join(hubs, "key", "left").withColumn("hub", F.coalesce("hub", "key"))
+    hubs = (
+        members.where(F.col("n") > PAIRED).groupBy("key").agg(F.min("first").alias("hub"), F.collect_set("first").alias("firsts"))
+    )
+    few = members.where(F.col("n") <= PAIRED).join(hubs.select("key", "hub"), "key", "left").withColumn("hub", F.coalesce("hub", "key"))
     end = lambda name: few.select("band", F.col("key").alias(name), F.col("hub").alias(f"{name}_hub"))
     pairs = (
         end("src")
@@ -198,8 +200,9 @@ def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     bits = lambda end: sets.select(F.col("key").alias(end), F.col("bits").alias(f"{end}_bits"))
     differ = sum((F.bit_count(F.col("src_bits")[i].bitwiseXOR(F.col("dst_bits")[i])) for i in range(BITS // 64)), F.lit(0))
     alike = pairs.join(bits("src"), "src").join(bits("dst"), "dst").where(differ <= BITS - MIN_EQUAL_BITS)
-    star = members.where((F.col("n") > PAIRED) & (F.col("key") != F.col("first")))
-    return alike.select("src", "dst").union(star.select(F.col("first").alias("src"), F.col("key").alias("dst")).distinct())
+    # A set is tied to its hub alone, and so are the centres of its other bands: members share most of those.
+    star = hubs.select(F.col("hub").alias("src"), F.explode(F.array_union("firsts", F.array("key"))).alias("dst"))
+    return alike.select("src", "dst").union(star.where("src != dst").distinct())
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
