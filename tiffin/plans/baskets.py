@@ -127,17 +127,19 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     takes the smallest label among itself and its neighbours, then the label of its
     label's vertex (that vertex is in the same component and its label is never larger),
     which halves long chains. The loop ends only when no label changes, so the answer is
-    exact for any graph. Each round is joins and aggregates over the edge list; labels are
+    exact for any graph. The edges are checkpointed first, so whatever job makes them runs
+    once. Each round is joins and aggregates over them; labels are
     checkpointed to the session's checkpoint folder every round so the lineage stays one
     round deep, and the driver only reads whether any label changed.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
+    edges = edges.select("src", "dst").distinct().checkpoint()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = both.select(F.col("src").alias("vertex")).distinct().withColumn(
         "component", F.col("vertex")
     )
     labels = labels.checkpoint()
+    # An edge from a vertex to itself names the vertex but offers it nothing.
+    both = both.where("src != dst")
     while True:
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "component"
