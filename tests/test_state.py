@@ -88,6 +88,20 @@ def test_incremental_spend_applies_each_batch_once_and_resumes(spark, base_dir):
     assert late == first
 
 
+def test_incremental_spend_ignores_a_half_written_version(spark, base_dir):
+    t = read_tables(spark, base_dir)
+    run = lambda lines, state: bag(
+        incremental.customer_spend_incremental(spark, t.purchases, t.menu_products, lines, state)
+    )
+    expected = run(t.purchase_inserts, os.path.join(fresh_dir(), "spend"))
+    state = os.path.join(fresh_dir(), "spend")
+    run(t.purchase_inserts.limit(0), state)
+    # What a stop leaves behind while the files of version 1 are moved into place.
+    stored = spark.read.parquet(os.path.join(state, "versions", "0"))
+    stored.limit(5).write.parquet(os.path.join(state, "versions", "1"))
+    assert run(t.purchase_inserts, state) == expected
+
+
 def test_incremental_spend_starts_from_batch_spend(spark, base_dir):
     t = read_tables(spark, base_dir)
     empty = t.purchase_inserts.limit(0)

@@ -3,8 +3,9 @@
 The spend table is stored as numbered versions under a state folder. Each version holds,
 in one Parquet write, both the spend rows (``kind = 'spend'``) and the keys of every raw
 line applied so far (``kind = 'applied'``), so the table and its ledger can never
-disagree: a stop before a version is committed leaves the previous version current, and
-the next run applies the pending lines again exactly once.
+disagree. A version counts once it is named in ``commits``: a stop before that, even with
+the version half written, leaves the previous one current, and the next run applies the
+pending lines again exactly once.
 
 A merge is an upsert: accepted lines are priced against every menu listing, summed per
 customer, and combined with the current totals in a full outer join on ``user_id``
@@ -15,13 +16,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.plans.customers import spend_per_customer
-from tiffin.sources.ingest import LINE_KEY, accepted_purchase_lines
+from tiffin.sources.ingest import LINE_KEY, accepted_purchase_lines, read_or_empty
 
 STATE = T.StructType(
     [
@@ -30,9 +30,9 @@ STATE = T.StructType(
         T.StructField("total_amount", T.LongType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("row_no", T.IntegerType()),
-        T.StructField("version", T.LongType()),
     ]
 )
+COMMITS = T.StructType([T.StructField("version", T.LongType())])
 
 
 def merge_spend(spend: DataFrame, delta: DataFrame) -> DataFrame:
@@ -54,20 +54,22 @@ def merge_spend(spend: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, state_dir: str) -> tuple[int | None, DataFrame]:
-    try:
-        stored = spark.read.schema(STATE).parquet(state_dir)
-    except AnalysisException:
-        return None, spark.createDataFrame([], STATE)
-    latest = stored.select(F.max("version")).first()[0]
+    commits = read_or_empty(spark, os.path.join(state_dir, "commits"), COMMITS)
+    latest = commits.select(F.max("version")).first()[0]
     if latest is None:
         return None, spark.createDataFrame([], STATE)
-    return int(latest), stored.where(F.col("version") == latest)
+    return latest, spark.read.schema(STATE).parquet(_version_path(state_dir, latest))
+
+
+def _version_path(state_dir: str, version: int) -> str:
+    return os.path.join(state_dir, "versions", str(version))
 
 
 def _write_version(state: DataFrame, state_dir: str, version: int) -> None:
-    state.drop("version").write.mode("overwrite").parquet(
-        os.path.join(state_dir, f"version={version}")
-    )
+    """Write a version, then name it in ``commits``: one row in one file, so all or nothing."""
+    state.write.mode("overwrite").parquet(_version_path(state_dir, version))
+    committed = state.sparkSession.range(version, version + 1, 1, 1).toDF("version")
+    committed.write.mode("append").parquet(os.path.join(state_dir, "commits"))
 
 
 def _as_state(spend: DataFrame, applied: DataFrame) -> DataFrame:
