@@ -153,7 +153,8 @@ def test_demand_forecast_covers_every_listed_dish_for_four_weeks(spark, data_roo
 def test_demand_forecast_beats_flat_baselines_on_held_out_weeks(spark, data_root, folder):
     """Forecast the last four weeks from the history before them and compare with what was
     bought: the weekday average must have a smaller mean absolute error per dish-day than
-    each dish's mean over its whole history, and than forecasting nothing."""
+    each dish's mean over its whole history, its plain weekday mean over the last eight
+    weeks, and forecasting nothing."""
     from pyspark.sql import functions as F
 
     from tiffin.plans.models import product_demand_forecast
@@ -178,16 +179,26 @@ def test_demand_forecast_beats_flat_baselines_on_held_out_weeks(spark, data_root
         .groupBy("product_id")
         .agg((F.count(F.lit(1)) / days).alias("flat"))
     )
+    weekday = F.dayofweek("forecast_date").alias("weekday")
+    recent = (
+        history.where(F.col("order_date") > F.date_sub(cut, 56))
+        .groupBy("product_id", F.dayofweek("order_date").alias("weekday"))
+        .agg((F.count(F.lit(1)) / 8).alias("recent"))
+    )
     scored = (
         forecast.join(actual, ["product_id", "forecast_date"], "left")
         .join(flat, "product_id", "left")
+        .select("*", weekday)
+        .join(recent, ["product_id", "weekday"], "left")
         .fillna(0, ["actual"])
-        .fillna(0.0, ["flat"])
+        .fillna(0.0, ["flat", "recent"])
     )
     err = scored.agg(
         F.avg(F.abs(F.col("forecast_purchases") - F.col("actual"))).alias("model"),
         F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
+        F.avg(F.abs(F.col("recent") - F.col("actual"))).alias("recent"),
         F.avg(F.col("actual")).alias("zero"),
     ).first()
     assert err.model < err.flat
+    assert err.model < err.recent
     assert err.model < err.zero
