@@ -1,14 +1,8 @@
-"""Partition sizing grows with the input, within fixed bounds, and never goes below Spark's default."""
+"""Partition sizing grows in step with the input and never goes below Spark's default."""
 
 from __future__ import annotations
 
-from tiffin.session import (
-    GiB,
-    MAX_SHUFFLE_PARTITIONS,
-    MIN_SHUFFLE_PARTITIONS,
-    MiB,
-    partition_conf,
-)
+from tiffin.session import GiB, MIN_SHUFFLE_PARTITIONS, MiB, partition_conf
 
 
 def shuffle_partitions(input_bytes: int) -> int:
@@ -18,21 +12,15 @@ def shuffle_partitions(input_bytes: int) -> int:
 def test_small_inputs_keep_the_default_partition_count():
     assert shuffle_partitions(0) == MIN_SHUFFLE_PARTITIONS
     assert shuffle_partitions(10 * MiB) == MIN_SHUFFLE_PARTITIONS
-    assert partition_conf(10 * MiB)["spark.sql.files.maxPartitionBytes"] == str(128 * MiB)
 
 
-def test_partitions_grow_with_the_input_and_stop_at_the_ceiling():
-    sizes = [GiB, 1024 * GiB, 10 * 10**12, 100 * 10**12, 10**18]
-    counts = [shuffle_partitions(b) for b in sizes]
-    assert counts == sorted(counts)
-    assert shuffle_partitions(100 * 10**12) == -(-100 * 10**12 // (2 * GiB))
-    assert counts[-1] == MAX_SHUFFLE_PARTITIONS
+def test_a_partition_holds_the_same_share_at_every_size():
+    for size in (1024 * GiB, 10 * 1024 * GiB, 1000 * 1024 * GiB):
+        assert shuffle_partitions(size) == size // (512 * MiB)
 
 
-def test_large_inputs_read_larger_splits_and_start_adaptive_merging_from_the_same_count():
-    conf = partition_conf(100 * 10**12)
-    assert conf["spark.sql.files.maxPartitionBytes"] == str(512 * MiB)
-    assert (
-        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
-        == conf["spark.sql.shuffle.partitions"]
-    )
+def test_only_partition_counts_depend_on_the_size():
+    small, large = partition_conf(GiB), partition_conf(10**14)
+    counts = {"spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"}
+    assert {key for key in small if small[key] != large[key]} == counts
+    assert len({large[key] for key in counts}) == 1

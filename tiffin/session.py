@@ -22,33 +22,26 @@ RECOMMENDED_CONF = {
 MiB = 1 << 20
 GiB = 1 << 30
 
-# Bounds on the number of shuffle partitions ``partition_conf`` picks: Spark's default as
-# the floor, and a ceiling past which per-block bookkeeping (map tasks x reduce
-# partitions) costs more than the smaller partitions save.
+# Spark's default; small inputs never get fewer.
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
-def partition_conf(input_bytes: int, bytes_per_partition: int = 2 * GiB) -> dict[str, str]:
+def partition_conf(input_bytes: int, bytes_per_partition: int = 512 * MiB) -> dict[str, str]:
     """Partition sizing for a run over ``input_bytes`` of Parquet (the purchase log's size).
 
-    * Scans split files into 512 MiB pieces once the input passes 1 TiB (128 MiB below),
-      so a 100 TB log is read by about 200,000 tasks rather than 800,000 tiny ones.
-    * Every shuffle starts with one partition per ``bytes_per_partition`` of input, within
-      ``MIN_SHUFFLE_PARTITIONS`` and ``MAX_SHUFFLE_PARTITIONS``. The largest exchange (the
-      log collapsed to customer, day and dish) is then split finely enough that no reduce
-      task has to spill much, and adaptive execution merges the partitions of the small
-      exchanges (per-customer totals, dimension sides) up to 256 MiB each.
+    * Every shuffle starts with one partition per ``bytes_per_partition`` of input, and at
+      least ``MIN_SHUFFLE_PARTITIONS``, so a task's share stays the same however large the
+      log grows. Adaptive execution merges the partitions of the small exchanges
+      (per-customer totals, dimension sides) up to 256 MiB each.
+    * Scans split files into 256 MiB pieces.
     * A join partition over 1 GiB and five times the median is split by the skew handling.
     """
-    partitions = -(-max(int(input_bytes), 0) // bytes_per_partition)
-    partitions = min(max(partitions, MIN_SHUFFLE_PARTITIONS), MAX_SHUFFLE_PARTITIONS)
-    split = 512 * MiB if input_bytes > 1024 * GiB else 128 * MiB
+    partitions = max(-(-int(input_bytes) // bytes_per_partition), MIN_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MiB),
-        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.files.maxPartitionBytes": str(256 * MiB),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 * GiB),
     }
