@@ -15,11 +15,13 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,36 +31,6 @@ WORD = 64  # ranks per word of the lower bitmap
 KEPT = 1 << 19  # encoded pre-tokens a worker remembers
 
 
-class RankQueue:
-    """Positions waiting under their rank; ``pop`` gives the leftmost one of the lowest rank."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            bucket = self.buckets[rank] = []
-            word, bit = divmod(rank, WORD)
-            self.words[word] = self.words.get(word, 0) | 1 << bit
-            self.summary |= 1 << word
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.summary & -self.summary).bit_length() - 1
-        bits = self.words[word]
-        rank = word * WORD + (bits & -bits).bit_length() - 1
-        position = heappop(self.buckets[rank])
-        if not self.buckets[rank]:
-            del self.buckets[rank]
-            self.words[word] = bits & bits - 1
-            if not self.words[word]:
-                self.summary &= self.summary - 1
-        return rank, position
-
-
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token."""
     if piece in ranks:
@@ -67,29 +39,44 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     after = list(range(1, size + 1))  # start of the next part; size: none
     before = list(range(-1, size - 1))
     waiting = [-1] * size  # rank under which the pair starting here waits
-    queue = RankQueue()
-
-    def offer(start: int) -> None:
-        middle = after[start]
-        rank = ranks.get(piece[start : after[middle]], -1) if middle < size else -1
-        waiting[start] = rank
-        if rank >= 0:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start)
-    while queue.summary:
-        rank, start = queue.pop()
-        if waiting[start] != rank:
-            continue  # stale: one of the pair's parts has been merged since
+    # Starts of the waiting pairs by rank, as heaps; bitmaps of the ranks, and of the bitmaps in use.
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    summary = 0
+    formed = range(size - 1)  # starts of pairs that are new
+    while True:
+        for start in formed:
+            middle = after[start]
+            rank = waiting[start] = ranks.get(piece[start : after[middle]], -1) if middle < size else -1
+            if rank in buckets:
+                heappush(buckets[rank], start)
+            elif rank >= 0:
+                buckets[rank] = [start]
+                word = rank // WORD
+                words[word] = words.get(word, 0) | 1 << rank % WORD
+                summary |= 1 << word
+        start = -1
+        while summary and start < 0:
+            word = (summary & -summary).bit_length() - 1
+            bits = words[word]
+            rank = word * WORD + (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            start = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[word] = bits & bits - 1
+                if not words[word]:
+                    summary &= summary - 1
+            if waiting[start] != rank:
+                start = -1  # stale: one of the pair's parts has been merged since
+        if start < 0:
+            break
         gone = after[start]
         after[start] = after[gone]
         waiting[gone] = -1
         if after[gone] < size:
             before[after[gone]] = start
-        offer(start)
-        if before[start] >= 0:
-            offer(before[start])
+        formed = (start, before[start]) if before[start] >= 0 else (start,)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start : after[start]]])
@@ -124,7 +111,7 @@ def token_digests(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode, decode = codec(shared.value)
+        encode, decode = _worker_codec(shared)
         for texts in batches:
             rows = []
             for text in texts:
@@ -141,7 +128,7 @@ def encoded(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, _ = codec(shared.value)
+        encode, _ = _worker_codec(shared)
         for texts in batches:
             yield pd.Series([np.frombuffer(encode(text or ""), "<u4").astype(np.int32) for text in texts])
 
@@ -155,3 +142,9 @@ def codec(ranks: dict[bytes, int]):
     encode = lambda text: b"".join([pieces[piece] for piece in split(text)])
     decode = lambda ids: b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
     return encode, decode
+
+
+@lru_cache(maxsize=1)
+def _worker_codec(shared: Broadcast):
+    """The codec of a broadcast vocabulary; a worker keeps it, and the pre-tokens it knows, from task to task."""
+    return codec(shared.value)
