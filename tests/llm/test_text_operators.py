@@ -63,17 +63,29 @@ def test_personal_data_spans(spark):
     assert clean[5] is None and clean[6] == ""
 
 
-def test_bpe_equals_library():
+def test_bpe_equals_library(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encode, decode = bpe.codec(ranks)
     rng = np.random.default_rng(0)
     odd = "".join(chr(c) for c in rng.integers(9, 0x2FFF, 5_000))
-    for text in ["", PROSE, "a" * 4_000, " \x85\n\n  x'll", "<|endoftext|>", "日本語😀" * 40, odd]:
-        ids = encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert decode(ids) == text.encode()
+    letters = ["".join(rng.choice(list("abcdeth"), 12)) for _ in range(500)]
+    texts = ["", None, PROSE, "a" * 4_000, " \x85\n\n  x'll", "<|endoftext|>", "日本語😀" * 40, odd, *letters, " ".join(letters), "".join(letters)]
+    codec = bpe.Codec(ranks)
+    monkeypatch.setattr(bpe, "TOGETHER", 3_000)
+    found = list(codec.encode(texts))
+    assert len(found) == len(texts)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text or "")
+        assert codec.decode(ids) == (text or "").encode()
+
+
+def test_bpe_merges_lower_ranks_that_appear_later():
+    # A made-up vocabulary in which a merge forms a pair of lower rank than its own.
+    ranks = {bytes([b]): b + 10 for b in range(256)} | {b"abc": 0, b"cd": 1, b"ab": 2, b"bcd": 3, b"aa": 4}
+    library = tiktoken.Encoding("made up", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["abcab", "ababcdab", "aaaaa", "abcdabcabab", "cdabcd"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in bpe.Codec(ranks).encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_token_digests_of_null_and_text(spark):
