@@ -152,3 +152,23 @@ def test_sums_over_dish_joins_shuffle_the_purchase_log_once(spark, data_root, na
     initial = plan.split("== Physical Plan ==")[-1]
     assert initial.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in initial
+
+
+@pytest.mark.parametrize("ranks", ["all", "members"])
+def test_ranking_spreads_a_hot_customer_over_tasks(spark, ranks):
+    rows = spark.range(4_000).selectExpr(
+        "1L as user_id", "date_add(date'2020-01-01', cast(id % 200 as int)) as order_date", "id % 7 as product_id"
+    )
+    members = spark.sql("select 1L as user_id, date'2020-03-01' as member_since")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ranked = customers.purchase_ranks(rows) if ranks == "all" else membership.member_purchase_ranks(rows, members)
+        tasks = ranked.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(task["count"] for task in tasks) == 4_000
+    assert max(task["count"] for task in tasks) < 2_000

@@ -12,12 +12,13 @@ from tiffin.operators.joins import (
     with_rules,
 )
 from tiffin.operators.ranking import (
-    attach_day_rank,
     count_rows_before,
     expand_units,
+    join_days,
     keep_extreme_day,
     keep_group_max,
     rank_days_newest_first,
+    spread_by_day,
     rows_before_by_value,
     top_n,
     top_with_ties,
@@ -25,10 +26,10 @@ from tiffin.operators.ranking import (
 
 __all__ = [
     "UNITS",
-    "attach_day_rank",
     "count_rows_before",
     "expand_units",
     "first_join_dates",
+    "join_days",
     "keep_extreme_day",
     "keep_group_max",
     "match_memberships",
@@ -36,6 +37,7 @@ __all__ = [
     "memberships",
     "purchase_units",
     "rank_days_newest_first",
+    "spread_by_day",
     "rows_before_by_value",
     "top_n",
     "top_with_ties",

@@ -97,6 +97,19 @@ def first_join_dates(gold_members: DataFrame) -> DataFrame:
     )
 
 
+def day_totals(purchases: DataFrame, menu_products: DataFrame) -> DataFrame:
+    """``user_id, order_date, units, spend``: purchase rows and list-price spend per customer and day.
+
+    Membership depends on the customer and the day alone. Joined at this grain, a customer
+    has one row per day, so the catering account needs no skew handling. ``spend`` is NULL
+    without a priced dish.
+    """
+    lines = purchase_lines(purchases, ["user_id", "order_date", "product_id"])
+    return with_listed_price(lines, menu_products).groupBy("user_id", "order_date").agg(
+        F.sum(UNITS).alias(UNITS), F.sum(F.col(UNITS) * F.col("listed_price")).alias("spend")
+    )
+
+
 def match_memberships(
     lines: DataFrame,
     gold_members: DataFrame,

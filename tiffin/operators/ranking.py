@@ -41,6 +41,17 @@ def _whole_row_digest(df: DataFrame) -> Column:
     return F.max(F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
+def spread_by_day(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` partitioned by ``keys`` (group and day), and their distinct ``keys``.
+
+    Both come from one shuffle, so joining rows back to some of their days costs no second
+    read, and a hot group's rows spread over its days.
+    """
+    spread = rows.repartition(*keys)
+    days = spread.groupBy(*keys).agg(_whole_row_digest(spread).alias("_digest"))
+    return spread, days.where(F.col("_digest").isNotNull()).select(*keys)
+
+
 def keep_extreme_day(
     df: DataFrame,
     group: list[str],
@@ -77,47 +88,40 @@ def keep_group_max(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def rank_days_newest_first(
-    df: DataFrame,
+    days: DataFrame,
     group: list[str],
     day: str = "order_date",
     weight: str = UNITS,
     rank: str = "rnk",
 ) -> DataFrame:
-    """Per (group, day): ``rank`` = 1 + total ``weight`` of the group's later days.
+    """``days`` with ``rank`` = 1 + total ``weight`` of the group's later days.
 
     This is SQL ``RANK() OVER (PARTITION BY group ORDER BY day DESC)`` over the rows the
     weights stand for: equal days share a rank, the next rank skips, and an undated row
-    counts as earlier than every date. The window runs over one row per (group, day), so a
-    group holds at most one row per calendar day however many purchases it has.
+    counts as earlier than every date. ``days`` holds a row or a few per (group, day), so a
+    group's window is bounded by the calendar however many purchases it has.
     """
-    days = df.groupBy(*group, day).agg(F.sum(weight).alias("_day_weight"))
-    w = (
+    up_to_day = (
         Window.partitionBy(*group)
         .orderBy(F.col(day).desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return days.select(
-        *group,
-        day,
-        (F.coalesce(F.sum("_day_weight").over(w), F.lit(0)) + 1).cast("long").alias(rank),
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    same_day = Window.partitionBy(*group, day)
+    later = F.sum(weight).over(up_to_day) - F.sum(weight).over(same_day)
+    return days.withColumn(rank, (later + 1).cast("long"))
 
 
-def attach_day_rank(
-    df: DataFrame,
-    group: list[str],
-    day: str = "order_date",
-    weight: str = UNITS,
-    rank: str = "rnk",
-) -> DataFrame:
-    """``df`` with the newest-first rank of its (group, day), computed as above."""
-    ranks = rank_days_newest_first(df, group, day, weight, rank)
-    renamed = [f"_r_{c}" for c in [*group, day]]
-    ranks = ranks.select(
-        *[F.col(c).alias(r) for c, r in zip([*group, day], renamed)], rank
+def join_days(rows: DataFrame, days: DataFrame, group: list[str], day: str = "order_date") -> DataFrame:
+    """``rows`` with the other columns of ``days`` for their (group, day); NULLs match NULLs.
+
+    The join is on group and day together, so a hot group's rows spread over its days.
+    """
+    keys = [*group, day]
+    renamed = days.select(
+        *[F.col(c).alias(f"_r_{c}") for c in keys], *[c for c in days.columns if c not in keys]
     )
-    cond = _null_safe_on(df, ranks, list(zip([*group, day], renamed)))
-    return df.join(ranks, cond, "inner").drop(*renamed)
+    cond = _null_safe_on(rows, renamed, [(c, f"_r_{c}") for c in keys])
+    return rows.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in keys])
 
 
 def expand_units(df: DataFrame, units: str = UNITS) -> DataFrame:

@@ -16,6 +16,7 @@ from tiffin.functions.dates import month_start
 from tiffin.functions.points import point_units, units_to_points
 from tiffin.functions.text import normalise_city
 from tiffin.operators.joins import (
+    day_totals,
     member_on_day,
     purchase_units,
     with_listed_price,
@@ -73,17 +74,11 @@ def monthly_revenue_by_status(
 
     A purchase is 'member' when its customer had joined gold by the order day.
     """
-    lines = purchase_units(_dated(purchases), ["order_date", "user_id", "product_id"])
-    status = member_on_day(lines, gold_members)
-    priced = with_listed_price(status, menu_products).withColumn(
-        "month", month_start(F.col("order_date"))
-    )
-    return priced.groupBy("month", "status").agg(
+    status = member_on_day(day_totals(_dated(purchases), menu_products), gold_members)
+    return status.groupBy(month_start(F.col("order_date")).alias("month"), "status").agg(
         F.sum("units").cast("long").alias("purchase_rows"),
         F.count_distinct("user_id").cast("long").alias("buyers"),
-        F.coalesce(F.sum(F.col("units") * F.col("listed_price")), F.lit(0))
-        .cast("long")
-        .alias("revenue"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("revenue"),
     )
 
 
@@ -398,15 +393,13 @@ def basket_size_by_status(purchases: DataFrame, gold_members: DataFrame) -> Data
 
     A visit is a known customer's order day; its items are its purchase rows and its
     dishes the distinct known dishes among them. ``status`` is 'member' when the customer
-    had joined gold by that day. Purchases collapse to (customer, day, dish) counts before
-    the membership join, so the catering account's many rows a day cost one row per dish.
+    had joined gold by that day.
     """
     known = purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
-    lines = purchase_units(known, ["user_id", "order_date", "product_id"])
-    visits = member_on_day(lines, gold_members).groupBy("user_id", "order_date", "status").agg(
-        F.sum("units").alias("_items"), F.count("product_id").alias("_dishes")
+    visits = known.groupBy("user_id", "order_date").agg(
+        F.count(F.lit(1)).alias("_items"), F.count_distinct("product_id").alias("_dishes")
     )
-    return visits.groupBy(month_start(F.col("order_date")).alias("month"), "status").agg(
+    return member_on_day(visits, gold_members).groupBy(month_start(F.col("order_date")).alias("month"), "status").agg(
         F.count(F.lit(1)).cast("long").alias("visits"),
         F.sum("_items").cast("long").alias("purchase_rows"),
         F.avg("_items").cast("double").alias("avg_items_per_visit"),

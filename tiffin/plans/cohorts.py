@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import month_start, same_day_months_later
-from tiffin.operators.joins import first_join_dates, purchase_units, with_listed_price
+from tiffin.operators.joins import day_totals, first_join_dates, purchase_units, with_listed_price
 
 # Month ends reported by the membership count: the whole order period.
 PERIOD_START = dt.date(2014, 1, 1)
@@ -181,15 +181,13 @@ def member_before_after(
     """``user_id, member_since, orders_before, orders_after, spend_before, spend_after``."""
     joins = first_join_dates(gold_members).where(F.col("user_id").isNotNull())
     dated = purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
-    lines = purchase_units(dated, ["user_id", "order_date", "product_id"])
-    placed = with_listed_price(lines.join(joins, "user_id"), menu_products)
+    placed = day_totals(dated, menu_products).join(joins, "user_id")
     is_before = F.col("order_date") < F.col("member_since")
-    spend = F.col("units") * F.col("listed_price")
     stats = placed.groupBy("user_id").agg(
         F.sum(F.when(is_before, F.col("units")).otherwise(0)).alias("orders_before"),
         F.sum(F.when(~is_before, F.col("units")).otherwise(0)).alias("orders_after"),
-        F.sum(F.when(is_before, spend)).alias("spend_before"),
-        F.sum(F.when(~is_before, spend)).alias("spend_after"),
+        F.sum(F.when(is_before, F.col("spend"))).alias("spend_before"),
+        F.sum(F.when(~is_before, F.col("spend"))).alias("spend_after"),
     )
     return joins.join(stats, "user_id", "left").select(
         "user_id",
@@ -208,18 +206,15 @@ def member_spend_uplift(
     against the year after (same calendar day a year away, 29 February to 28 February)."""
     joins = first_join_dates(gold_members).where(F.col("user_id").isNotNull())
     dated = purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
-    lines = purchase_units(dated, ["user_id", "order_date", "product_id"])
     window_start = same_day_months_later(F.col("member_since"), -months)
     window_end = same_day_months_later(F.col("member_since"), months)
-    placed = lines.join(joins, "user_id").where(
+    placed = day_totals(dated, menu_products).join(joins, "user_id").where(
         (F.col("order_date") >= window_start) & (F.col("order_date") < window_end)
     )
-    priced = with_listed_price(placed, menu_products)
     is_before = F.col("order_date") < F.col("member_since")
-    spend = F.col("units") * F.col("listed_price")
-    stats = priced.groupBy("user_id").agg(
-        F.sum(F.when(is_before, spend)).alias("spend_before"),
-        F.sum(F.when(~is_before, spend)).alias("spend_after"),
+    stats = placed.groupBy("user_id").agg(
+        F.sum(F.when(is_before, F.col("spend"))).alias("spend_before"),
+        F.sum(F.when(~is_before, F.col("spend"))).alias("spend_after"),
     )
     result = joins.join(stats, "user_id", "left").select(
         "user_id",
