@@ -218,7 +218,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     filled = signed.where("n > 0")
     folded = filled.groupBy("digest").agg(F.min("key").alias("first"))
     sets = written(
-        filled.join(folded, ["digest"]).where(F.col("key") == F.col("first")).select("key", "bands", "bits"), folder, "sets"
+        filled.join(folded.withColumnRenamed("first", "key"), ["digest", "key"]).select("key", "bands", "bits"), folder, "sets"
     )
     edges = written(_candidates(sets, folder), folder, "edges")
     links = written(_links(spark, whole, edges, kind, folder), folder, "links")
