@@ -196,3 +196,17 @@ def test_main_text_without_surroundings(spark, copies):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     texts = {row.page_id: row.text for row in main_text.extract_main_text(pages).collect()}
     assert texts == {i: f"News & more\n\nFirst bold text {i}\n\nSecond" for i in range(copies)} | {90: "", 91: ""}
+
+
+def main_texts(spark, pages):
+    """Main texts of ``pages`` of one host, in their order."""
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row.text for row in found.orderBy("page_id").collect()]
+
+
+def test_main_text_of_a_host_with_a_listing_page(spark):
+    page = "<html><head><title>t</title></head><body>{}</body></html>"
+    pages = [page.format(f"<article><p>{word} story</article>") for word in ("First", "Second", "Third")]
+    pages.append(page.format("<article><p>One</article><article><p>Two</article>"))
+    assert main_texts(spark, pages) == ["First story", "Second story", "Third story", "One\n\nTwo"]

@@ -123,13 +123,13 @@ def host_slots(pages: DataFrame) -> DataFrame:
     """``host, slot``: the path of the main text on the pages of each host."""
     found = pages.mapInPandas(_containers, "host string, path string, times long, vector decimal(20,0), weight long")
     vectors = found.groupBy("host", "path").agg(
-        F.sum("vector").alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("weight").alias("weight")
+        F.sum("vector").alias("vector"), F.count_if(F.col("times") == 1).alias("once"), F.sum("weight").alias("weight")
     )
     hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     # The template's classes occur once on most pages; the class with most text holds the slot.
     classes = (
         vectors.join(hosts, "host")
-        .where((F.col("times") == 1) & (2 * F.col("pages") > F.col("all_pages")))
+        .where((2 * F.col("once") > F.col("all_pages")) & (F.col("weight") > 0))
         .groupBy("host", "vector")
         .agg(F.max(F.struct("weight", "path")).alias("main"))
     )
