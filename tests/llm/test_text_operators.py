@@ -210,3 +210,15 @@ def test_main_text_of_a_host_with_a_listing_page(spark):
     pages = [page.format(f"<article><p>{word} story</article>") for word in ("First", "Second", "Third")]
     pages.append(page.format("<article><p>One</article><article><p>Two</article>"))
     assert main_texts(spark, pages) == ["First story", "Second story", "Third story", "One\n\nTwo"]
+
+
+@pytest.mark.parametrize("pages", [1, 3])
+def test_main_text_with_its_parts_in_containers_of_their_own(spark, pages):
+    body = "<p>Body {}, which is by far the longest part of the story" + " and goes on" * 40
+    article = f"<h1>Headline</h1><div class=lead>Lead</div><div class=body>{body}</div>"
+    text = f"Headline\n\nLead\n\n{body[3:]}"
+    for tag in ("article", "div"):
+        found = main_texts(spark, [f"<html><body><{tag}>{article.format(i)}</{tag}></body></html>" for i in range(pages)])
+        assert found == [text.format(i) for i in range(pages)]
+    sections = "<html><body><article><section><p>One {0}</section><section><p>Two {0}</section></article></body></html>"
+    assert main_texts(spark, [sections.format(i) for i in range(pages)]) == [f"One {i}\n\nTwo {i}" for i in range(pages)]

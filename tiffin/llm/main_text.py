@@ -1,29 +1,33 @@
 """Main text of web pages from the template that pages of one host share.
 
-Pages of a host are written by one template, whose parts occur equally often on every page. Each
-container element (by its path of tags and classes) has an occurrence vector: how often it
-occurs on each of the host's pages. Containers with equal vectors form a class; classes that
-occur exactly once on most pages are the template, nested by their paths. What differs between
-pages fills the template's slots. The slot that holds most text outside links is the main text,
-and menus, footers and the like inside it are left out.
+A page's main text stands in its slot: the deepest container that holds nearly all text outside
+links and the headline, or an article that holds most of it. Containers are named by their path of
+tags and classes. Pages of a host are written by one template, so the deepest path that fits on
+most of them is the host's slot. Menus, footers and the like inside it are left out.
 
-Vectors are compared by a sum of hashes, so they are aggregated without gathering a host's pages.
+Each page is parsed once; what the hosts' pages have in common is found by hash aggregates, without
+gathering a host's pages.
 
-Defined cases: a null page counts as empty and has no text; a page without its host's slot (or
-alone on its host) falls back to its own largest container; repeated rows are each extracted.
+Defined cases: a null page counts as empty and has no text; a page that has less than half of its
+text in its host's slot, or is alone on its host, takes its own slot; repeated rows are each
+extracted.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.columns import computed, written
+from tiffin.session import run_folder
+
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "nav", "header", "footer", "aside", "form"}
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr th caption blockquote pre figure figcaption hr address".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
@@ -32,6 +36,10 @@ UNSEEN = set("head script style noscript template title nav header footer aside
 SURROUNDINGS = set(
     "ad ads advert banner breadcrumb comment comments cookie footer header menu nav newsletter notice popup promo related share sidebar social sponsor subscribe widget".split()
 )
+# Containers that mark the main text by their tag.
+WHOLE = {"main", "article"}
+# Least share of a page's text in its slot: of these containers, and of others.
+MOST, NEARLY_ALL = 0.5, 0.9
 
 
 class Page(HTMLParser):
@@ -43,8 +51,11 @@ class Page(HTMLParser):
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, bool, str, int]] = []  # path, hidden, text, characters in links
+        self.block = ""  # tag of the block last opened
+        self.headline: str | None = None  # path of the first h1 with text outside links
+        self.blocks: list[tuple[str, str, int]] = []  # path, text, characters outside links
         self.paths: Counter[str] = Counter()
+        self.parents: dict[str, str] = {}  # of containers that are not hidden, outer ones first
         self.feed(html)
         self.close()
         self.flush()
@@ -52,33 +63,35 @@ class Page(HTMLParser):
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             _, path, hidden = self.open[-1] if self.open else ("", "", False)
-            self.blocks.append((path, hidden, text, self.linked))
+            if not hidden:
+                weight = max(len(text) - self.linked, 0)
+                self.blocks.append((path, text, weight))
+                if self.block == "h1" and weight and self.headline is None:
+                    self.headline = path
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
+            self.block = tag
         if tag == "br":
             self.parts.append(" ")
         self.links += tag == "a"
         if tag in CONTAINERS or tag in UNSEEN:
             _, path, hidden = self.open[-1] if self.open else ("", "", False)
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().replace("/", "|")
             words = set(names.replace("-", " ").replace("_", " ").split())
             name = f"{path}/{tag}" + (f".{'.'.join(sorted(names.split()))}" if names else "")
+            hidden = hidden or tag in UNSEEN or bool(words & SURROUNDINGS)
             self.paths[name] += 1
-            if tag not in EMPTY:
-                self.open.append((tag, name, hidden or tag in UNSEEN or bool(words & SURROUNDINGS)))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in EMPTY:
-            self.handle_starttag(tag, attrs)
-        else:
-            self.handle_starttag(tag, attrs)
+            if not hidden:
+                self.parents.setdefault(name, path)
+            self.open.append((tag, name, hidden))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+            self.block = ""
         self.links -= tag == "a" and self.links > 0
         if any(tag == name for name, _, _ in self.open):
             # A closing tag also closes the containers left open inside.
@@ -91,60 +104,83 @@ class Page(HTMLParser):
             self.linked += len(data)
 
     def weights(self) -> Counter[str]:
-        """Characters of visible text outside links that stand directly in each path."""
+        """Characters of text outside links in each container, with all that stands inside it."""
         found: Counter[str] = Counter()
-        for path, hidden, text, linked in self.blocks:
-            if not hidden:
-                found[path] += max(len(text) - linked, 0)
+        for path, _, weight in self.blocks:
+            found[path] += weight
+        for path, parent in reversed(self.parents.items()):
+            found[parent] += found[path]
         return found
 
-    def text(self, slot: str | None) -> str:
-        """Visible blocks inside ``slot``, or inside the page's own largest container."""
-        if slot not in self.paths:
-            weights = self.weights()
-            slot = max(weights, key=lambda path: (weights[path], path), default="")
-        inside = lambda path: path == slot or path.startswith(slot + "/")
-        return "\n\n".join(text for path, hidden, text, _ in self.blocks if inside(path) and not hidden)
-
-
-def _containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    def slots(self) -> list[str]:
+        """Paths that occur once and can be the slot, the deepest last."""
+        weights = self.weights()
+        fitting = []
+        for path in self.parents:
+            inner = path.rpartition("/")[2].partition(".")[0]
+            whole = inner in WHOLE
+            least = MOST if whole else NEARLY_ALL
+            if (
+                self.paths[path] == 1
+                and 0 < weights[path] >= least * weights[""]
+                and (whole or self.headline is None or _inside(self.headline, path))
+                and "article" not in (part.partition(".")[0] for part in path.split("/")[:-1])
+            ):
+                fitting.append(path)
+        return sorted(fitting, key=lambda path: (path.count("/"), weights[path]))
+
+
+def _inside(path: str, slot: str) -> bool:
+    return path == slot or path.startswith(f"{slot}/")
+
+
+def _parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for htmls in batches:
         rows = []
-        for host, url, html in zip(batch["host"], batch["url"], batch["html"]):
+        for html in htmls:
             page = Page(html or "")
-            weights = page.weights()
-            for path, times in page.paths.items():
-                vector = xxhash.xxh64_intdigest(f"{url} {times}") >> 8  # sums of 56-bit terms wrap rarely
-                rows.append((host, path, times, vector, weights[path]))
-        yield pd.DataFrame(rows, columns=["host", "path", "times", "vector", "weight"])
+            slots = page.slots()
+            # Packed, as all pages are written and then dealt out by host.
+            packed = json.dumps([slots[-1] if slots else "", page.blocks], ensure_ascii=False).encode("utf-8", "replace")
+            rows.append((slots, zlib.compress(packed, 3)))
+        yield pd.DataFrame(rows, columns=["slots", "page"])
+
+
+def _text(page: bytes, host_slot: str | None) -> str:
+    """Blocks inside the host's slot, or inside the page's own."""
+    slot, blocks = json.loads(zlib.decompress(page))
+    if host_slot:
+        held = sum(weight for path, _, weight in blocks if _inside(path, host_slot))
+        if 0 < held >= MOST * sum(weight for *_, weight in blocks):
+            slot = host_slot
+    return "\n\n".join(text for path, text, _ in blocks if _inside(path, slot))
 
 
 def host_slots(pages: DataFrame) -> DataFrame:
-    """``host, slot``: the path of the main text on the pages of each host."""
-    found = pages.mapInPandas(_containers, "host string, path string, times long, vector decimal(20,0), weight long")
-    vectors = found.groupBy("host", "path").agg(
-        F.sum("vector").alias("vector"), F.count_if(F.col("times") == 1).alias("once"), F.sum("weight").alias("weight")
-    )
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    # The template's classes occur once on most pages; the class with most text holds the slot.
-    classes = (
-        vectors.join(hosts, "host")
-        .where((2 * F.col("once") > F.col("all_pages")) & (F.col("weight") > 0))
-        .groupBy("host", "vector")
-        .agg(F.max(F.struct("weight", "path")).alias("main"))
+    """``host, slot``: the path of the main text on most pages of each host."""
+    hosts = pages.groupBy("host").agg(F.count_if(F.size("slots") > 0).alias("all_pages"))
+    found = pages.select("host", F.explode("slots").alias("slot")).groupBy("host", "slot").count()
+    depth = F.size(F.split("slot", "/"))
+    return (
+        found.join(hosts, "host")
+        # That a page's text stands in its body tells nothing about the template.
+        .where((2 * F.col("count") > F.col("all_pages")) & ~F.col("slot").rlike(r"/(html|body)(\.[^/]*)?$"))
+        .groupBy("host")
+        .agg(F.max(F.struct(depth, "count", "slot"))["slot"].alias("slot"))
     )
-    return classes.groupBy("host").agg(F.max("main")["path"].alias("slot"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key, url, text, n_chars`` of every page."""
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
+    parsed = computed(whole, "key", "url", "host", parsed=F.pandas_udf(_parsed, "slots array<string>, page binary")("html")).select("key", "url", "host", "parsed.*")
+    parsed = written(parsed, run_folder(pages.sparkSession, "main_text"), "parsed")
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, slots in batches:
-            yield pd.Series([Page(h or "").text(slot) for h, slot in zip(htmls, slots)], dtype=object)
+        for packed, slots in batches:
+            yield pd.Series([_text(page, slot) for page, slot in zip(packed, slots)], dtype=object)
 
-    extracted = whole.join(host_slots(whole), "host", "left").select("key", "url", text_of("html", "slot").alias("text"))
+    extracted = parsed.join(host_slots(parsed), "host", "left").select("key", "url", text_of("page", "slot").alias("text"))
     return extracted.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.char_length("text").cast("long").alias("n_chars"))
