@@ -222,3 +222,15 @@ def test_main_text_with_its_parts_in_containers_of_their_own(spark, pages):
         assert found == [text.format(i) for i in range(pages)]
     sections = "<html><body><article><section><p>One {0}</section><section><p>Two {0}</section></article></body></html>"
     assert main_texts(spark, [sections.format(i) for i in range(pages)]) == [f"One {i}\n\nTwo {i}" for i in range(pages)]
+
+
+@pytest.mark.parametrize("pages", [1, 3])
+def test_main_text_in_containers_named_like_surroundings(spark, pages):
+    story = "<header class=entry-header><h1>Headline</h1></header><p>Story {} of some length</p>"
+    comments = "<div class=comments>" + "me too " * 20 + "</div>"
+    for page in (
+        f"<html><body class='no-sidebar'><div class=menu>Menu</div><article>{story}</article></body></html>",
+        f"<html><body><article class='post share-enabled'>{story}{comments}</article></body></html>",
+        f"<html><body><form id=page><div class=ad>Buy</div><article>{story}</article></form></body></html>",
+    ):
+        assert main_texts(spark, [page.format(i) for i in range(pages)]) == [f"Headline\n\nStory {i} of some length" for i in range(pages)]

@@ -3,7 +3,8 @@
 A page's main text stands in its slot: the deepest container that holds nearly all text outside
 links and the headline, or an article that holds most of it. Containers are named by their path of
 tags and classes. Pages of a host are written by one template, so the deepest path that fits on
-most of them is the host's slot. Menus, footers and the like inside it are left out.
+most of them is the host's slot. Menus, footers and the like inside it are left out, told by their tag
+or by a word in their class, id or role; such a word says nothing of a container with most text.
 
 Each page is parsed once; what the hosts' pages have in common is found by hash aggregates, without
 gathering a host's pages.
@@ -31,7 +32,7 @@ from tiffin.session import run_folder
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "nav", "header", "footer", "aside", "form"}
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr th caption blockquote pre figure figcaption hr address".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style noscript template title nav header footer aside form button select textarea iframe svg".split())
+UNSEEN = set("head script style noscript template title nav header footer aside button select textarea iframe svg".split())
 # Parts of class names and ids of what surrounds the main text.
 SURROUNDINGS = set(
     "ad ads advert banner breadcrumb comment comments cookie footer header menu nav newsletter notice popup promo related share sidebar social sponsor subscribe widget".split()
@@ -56,6 +57,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[str, str, int]] = []  # path, text, characters outside links
         self.paths: Counter[str] = Counter()
         self.parents: dict[str, str] = {}  # of containers that are not hidden, outer ones first
+        self.marked: set[str] = set()  # containers named like surroundings
         self.feed(html)
         self.close()
         self.flush()
@@ -82,10 +84,17 @@ class Page(HTMLParser):
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().replace("/", "|")
             words = set(names.replace("-", " ").replace("_", " ").split())
             name = f"{path}/{tag}" + (f".{'.'.join(sorted(names.split()))}" if names else "")
-            hidden = hidden or tag in UNSEEN or bool(words & SURROUNDINGS)
+            if any(outer == "article" for outer, _, _ in self.open):
+                # An article's own header holds its headline.
+                hidden = hidden or tag in UNSEEN - {"header"}
+                words.discard("header")
+            else:
+                hidden = hidden or tag in UNSEEN
             self.paths[name] += 1
             if not hidden:
                 self.parents.setdefault(name, path)
+                if tag == "form" or words & SURROUNDINGS and tag not in ("html", "body", "main"):
+                    self.marked.add(name)
             self.open.append((tag, name, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -103,33 +112,53 @@ class Page(HTMLParser):
         if self.links:
             self.linked += len(data)
 
-    def weights(self) -> Counter[str]:
+    def weights(self, hidden: dict[str, str]) -> Counter[str]:
         """Characters of text outside links in each container, with all that stands inside it."""
         found: Counter[str] = Counter()
         for path, _, weight in self.blocks:
-            found[path] += weight
+            if not hidden.get(path):
+                found[path] += weight
         for path, parent in reversed(self.parents.items()):
             found[parent] += found[path]
         return found
 
-    def slots(self) -> list[str]:
+    def surroundings(self) -> dict[str, str]:
+        """The innermost container of surroundings around each container, or an empty text."""
+        weights = self.weights({})
+        found = {"": ""}
+        for path, parent in self.parents.items():
+            found[path] = found[parent]
+            if path in self.marked:
+                headed = self.headline is not None and _inside(self.headline, path)
+                # Long comments can outweigh a story, but its headline stands outside of them.
+                least = MOST if headed or self.headline is None else NEARLY_ALL
+                story = headed and _tag(path) == "article"
+                if not story and (not weights[path] or weights[path] < least * weights[""]):
+                    found[path] = path
+        return found
+
+    def slots(self, hidden: dict[str, str]) -> list[str]:
         """Paths that occur once and can be the slot, the deepest last."""
-        weights = self.weights()
+        weights = self.weights(hidden)
         fitting = []
         for path in self.parents:
-            inner = path.rpartition("/")[2].partition(".")[0]
-            whole = inner in WHOLE
+            whole = _tag(path) in WHOLE
             least = MOST if whole else NEARLY_ALL
+            headline = self.headline if self.headline and not hidden[self.headline] else None
             if (
                 self.paths[path] == 1
                 and 0 < weights[path] >= least * weights[""]
-                and (whole or self.headline is None or _inside(self.headline, path))
+                and (whole or headline is None or _inside(headline, path))
                 and "article" not in (part.partition(".")[0] for part in path.split("/")[:-1])
             ):
                 fitting.append(path)
         return sorted(fitting, key=lambda path: (path.count("/"), weights[path]))
 
 
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
 def _inside(path: str, slot: str) -> bool:
     return path == slot or path.startswith(f"{slot}/")
 
@@ -139,21 +168,29 @@ def _parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = []
         for html in htmls:
             page = Page(html or "")
-            slots = page.slots()
+            hidden = page.surroundings()
+            slots = page.slots(hidden)
+            blocks = [(path, hidden[path], text, weight) for path, text, weight in page.blocks]
             # Packed, as all pages are written and then dealt out by host.
-            packed = json.dumps([slots[-1] if slots else "", page.blocks], ensure_ascii=False).encode("utf-8", "replace")
+            packed = json.dumps([slots[-1] if slots else "", blocks], ensure_ascii=False).encode("utf-8", "replace")
             rows.append((slots, zlib.compress(packed, 3)))
         yield pd.DataFrame(rows, columns=["slots", "page"])
 
 
 def _text(page: bytes, host_slot: str | None) -> str:
     """Blocks inside the host's slot, or inside the page's own."""
-    slot, blocks = json.loads(zlib.decompress(page))
+    own, blocks = json.loads(zlib.decompress(page))
+
+    def seen(slot: str) -> list[tuple[str, int]]:
+        # Only surroundings inside the slot hide text, not the slot itself or what is around it.
+        return [(text, weight) for path, hidden, text, weight in blocks if _inside(path, slot) and not hidden.startswith(f"{slot}/")]
+
+    found = seen(own)
     if host_slot:
-        held = sum(weight for path, _, weight in blocks if _inside(path, host_slot))
-        if 0 < held >= MOST * sum(weight for *_, weight in blocks):
-            slot = host_slot
-    return "\n\n".join(text for path, text, _ in blocks if _inside(path, slot))
+        held = seen(host_slot)
+        if 0 < sum(weight for _, weight in held) >= MOST * sum(weight for _, weight in found):
+            found = held
+    return "\n\n".join(text for text, _ in found)
 
 
 def host_slots(pages: DataFrame) -> DataFrame:
