@@ -234,3 +234,14 @@ def test_main_text_in_containers_named_like_surroundings(spark, pages):
         f"<html><body><form id=page><div class=ad>Buy</div><article>{story}</article></form></body></html>",
     ):
         assert main_texts(spark, [page.format(i) for i in range(pages)]) == [f"Headline\n\nStory {i} of some length" for i in range(pages)]
+
+
+def test_main_text_without_text_repeated_on_most_pages(spark):
+    page = "<html><body><article><h1>{0}</h1><p>Our shop is closed on Monday</p><p>{0} is what this story is about</p></article></body></html>"
+    names = ["Apples", "Bread", "Cheese", "Dates"]
+    assert main_texts(spark, [page.format(name) for name in names]) == [f"{name}\n\n{name} is what this story is about" for name in names]
+
+
+def test_main_text_without_scripts_between_its_words():
+    page = main_text.Page("<html><head><title>t</title><style>p{}</style></head><body><p>One <script>var a</script>two")
+    assert [text for _, text, _ in page.blocks] == ["One two"]

@@ -5,24 +5,30 @@ links and the headline, or an article that holds most of it. Containers are name
 tags and classes. Pages of a host are written by one template, so the deepest path that fits on
 most of them is the host's slot. Menus, footers and the like inside it are left out, told by their tag
 or by a word in their class, id or role; such a word says nothing of a container with most text.
+A block of text that stands at the same path on most pages of a host, such as a notice, belongs to
+the template too and is left out.
 
 Each page is parsed once; what the hosts' pages have in common is found by hash aggregates, without
 gathering a host's pages.
 
 Defined cases: a null page counts as empty and has no text; a page that has less than half of its
 text in its host's slot, or is alone on its host, takes its own slot; repeated rows are each
-extracted.
+extracted. Pages that differ only in digits count as one when blocks are counted, fewer than three
+pages tell no template text, and a page whose text is mostly found on most pages is a version of
+another and keeps it.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +47,8 @@ SURROUNDINGS = set(
 WHOLE = {"main", "article"}
 # Least share of a page's text in its slot: of these containers, and of others.
 MOST, NEARLY_ALL = 0.5, 0.9
+# Fewest different pages of a host that tell its template's text.
+TELLING = 3
 
 
 class Page(HTMLParser):
@@ -64,12 +72,11 @@ class Page(HTMLParser):
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, path, hidden = self.open[-1] if self.open else ("", "", False)
-            if not hidden:
-                weight = max(len(text) - self.linked, 0)
-                self.blocks.append((path, text, weight))
-                if self.block == "h1" and weight and self.headline is None:
-                    self.headline = path
+            path = next((path for _, path, hidden in reversed(self.open) if not hidden), "")
+            weight = max(len(text) - self.linked, 0)
+            self.blocks.append((path, text, weight))
+            if self.block == "h1" and weight and self.headline is None:
+                self.headline = path
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,6 +115,8 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][2]:
+            return
         self.parts.append(data)
         if self.links:
             self.linked += len(data)
@@ -163,6 +172,10 @@ def _inside(path: str, slot: str) -> bool:
     return path == slot or path.startswith(f"{slot}/")
 
 
+def _block_id(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path} {text}") - (1 << 63)
+
+
 def _parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for htmls in batches:
         rows = []
@@ -173,24 +186,30 @@ def _parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             blocks = [(path, hidden[path], text, weight) for path, text, weight in page.blocks]
             # Packed, as all pages are written and then dealt out by host.
             packed = json.dumps([slots[-1] if slots else "", blocks], ensure_ascii=False).encode("utf-8", "replace")
-            rows.append((slots, zlib.compress(packed, 3)))
-        yield pd.DataFrame(rows, columns=["slots", "page"])
+            version = _block_id("", re.sub(r"\d+", "", "\n".join(text for _, text, _ in page.blocks)))
+            ids = list({_block_id(path, text) for path, text, _ in page.blocks})
+            rows.append((slots, version, ids, zlib.compress(packed, 3)))
+        yield pd.DataFrame(rows, columns=["slots", "version", "ids", "page"])
 
 
-def _text(page: bytes, host_slot: str | None) -> str:
-    """Blocks inside the host's slot, or inside the page's own."""
+def _text(page: bytes, host_slot: str | None, template: set[int]) -> str:
+    """Blocks inside the host's slot, or inside the page's own, without those of the template."""
     own, blocks = json.loads(zlib.decompress(page))
 
-    def seen(slot: str) -> list[tuple[str, int]]:
+    def seen(slot: str) -> list[tuple[str, str, int]]:
         # Only surroundings inside the slot hide text, not the slot itself or what is around it.
-        return [(text, weight) for path, hidden, text, weight in blocks if _inside(path, slot) and not hidden.startswith(f"{slot}/")]
+        return [(path, text, weight) for path, hidden, text, weight in blocks if _inside(path, slot) and not hidden.startswith(f"{slot}/")]
 
     found = seen(own)
     if host_slot:
         held = seen(host_slot)
-        if 0 < sum(weight for _, weight in held) >= MOST * sum(weight for _, weight in found):
+        if 0 < sum(weight for *_, weight in held) >= MOST * sum(weight for *_, weight in found):
             found = held
-    return "\n\n".join(text for text, _ in found)
+    if template:
+        rest = [block for block in found if _block_id(*block[:2]) not in template]
+        if sum(weight for *_, weight in rest) > (1 - MOST) * sum(weight for *_, weight in found):
+            found = rest
+    return "\n\n".join(text for _, text, _ in found)
 
 
 def host_slots(pages: DataFrame) -> DataFrame:
@@ -207,17 +226,32 @@ def host_slots(pages: DataFrame) -> DataFrame:
     )
 
 
+def template_blocks(pages: DataFrame) -> DataFrame:
+    """``host, template``: ids of the blocks of text that stand on most different pages of each host."""
+    versions = pages.select("host", "version").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    blocks = pages.select("host", "version", F.explode("ids").alias("id")).distinct().groupBy("host", "id").count()
+    return (
+        # Most blocks stand on one page alone, which is never most of TELLING pages or more.
+        blocks.where(2 * F.col("count") > TELLING).join(versions.where(F.col("all_pages") >= TELLING), "host")
+        .where(2 * F.col("count") > F.col("all_pages"))
+        # At most twice as many as a page of the host has on average.
+        .groupBy("host")
+        .agg(F.collect_list("id").alias("template"))
+    )
+
+
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key, url, text, n_chars`` of every page."""
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    parsed = computed(whole, "key", "url", "host", parsed=F.pandas_udf(_parsed, "slots array<string>, page binary")("html")).select("key", "url", "host", "parsed.*")
+    parsed = computed(whole, "key", "url", "host", parsed=F.pandas_udf(_parsed, "slots array<string>, version long, ids array<long>, page binary")("html")).select("key", "url", "host", "parsed.*")
     parsed = written(parsed, run_folder(pages.sparkSession, "main_text"), "parsed")
 
     @F.pandas_udf("string")
-    def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for packed, slots in batches:
-            yield pd.Series([_text(page, slot) for page, slot in zip(packed, slots)], dtype=object)
+    def text_of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([_text(page, slot, set() if ids is None else set(ids)) for page, slot, ids in zip(*columns)], dtype=object)
 
-    extracted = parsed.join(host_slots(parsed), "host", "left").select("key", "url", text_of("page", "slot").alias("text"))
+    hosts = host_slots(parsed).join(template_blocks(parsed), "host", "full")
+    extracted = parsed.join(hosts, "host", "left").select("key", "url", text_of("page", "slot", "template").alias("text"))
     return extracted.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.char_length("text").cast("long").alias("n_chars"))
