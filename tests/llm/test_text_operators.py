@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, licenses, main_text, near_duplicates, neighbours, packing, personal_data, quality, toxicity
+from tiffin.llm import bpe, jobs, language, licenses, main_text, near_duplicates, neighbours, packing, personal_data, quality, toxicity
 
 PROSE = "the cat and the dog of this town went to the old mill and it was as quiet as a stone in the rain "
 
@@ -167,6 +167,18 @@ def test_packing_keeps_conflicts_apart_and_texts_whole(spark):
     assert packing.fit_bins([60, 50, 40], [1, 2, 1], 100) == [0, 1, 1]
 
 
+def test_near_duplicates_never_share_a_sequence(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + [" ".join(f"x{i}{word}" for word in words) for i in range(6)]
+    # The keys are null, repeated and unique ones.
+    rows = [(None if i % 3 == 0 else i // 2, text, f"s{i}") for i, text in enumerate(texts)]
+    packed = jobs.packed_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert len(packed) == 12 and packed.length.sum() == sum(map(len, texts))
+    copies = packed[packed.length == len(texts[0])]
+    assert len(copies) == 6 and not copies.duplicated(["shard", "bin"]).any()
+    assert packed.duplicated(["shard", "bin"]).any()
+
+
 def test_neighbour_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(7)
     points = rng.standard_normal((3_000, 16)).astype(float)

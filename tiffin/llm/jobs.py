@@ -23,6 +23,8 @@ from tiffin.llm import (
     quality,
     toxicity,
 )
+from tiffin.llm.columns import written
+from tiffin.session import run_folder
 
 # Bytes of text in one training sequence.
 SEQUENCE_BYTES = 8_192
@@ -33,15 +35,20 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents packed into sequences of 8 KiB, equal texts and equal sources kept apart."""
+    """Documents packed into sequences of 8 KiB, near-duplicates and equal sources kept apart."""
     return packed_sequences(_table(spark, base_dir, "documents"))
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
-    """``docs`` packed by bytes of text; copies are texts equal but for white space."""
-    words = F.trim(F.regexp_replace("text", r"\s+", " "))
-    copies = F.when(F.length(words) > 0, F.xxhash64(words))
-    return packing.pack_documents(docs, SEQUENCE_BYTES, "doc_id", F.octet_length("text"), F.col("source"), copies)
+    """``docs`` packed by bytes of text; near-duplicates never share a sequence."""
+    # Keys can be null or repeated with another text, which a hash of both tells apart.
+    rows = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row"))
+    groups = near_duplicates.near_duplicate_components(rows, "row").where("n_shingles > 0")
+    sized = rows.select("doc_id", "source", "row", F.octet_length("text").alias("size"))
+    grouped = written(
+        sized.join(groups.select("row", "component_id").distinct(), "row", "left"), run_folder(docs.sparkSession, "packing"), "documents"
+    )
+    return packing.pack_documents(grouped, SEQUENCE_BYTES, "doc_id", F.col("size"), F.col("source"), F.col("component_id"))
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
