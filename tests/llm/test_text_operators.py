@@ -179,6 +179,14 @@ def test_near_duplicates_never_share_a_sequence(spark):
     assert packed.duplicated(["shard", "bin"]).any()
 
 
+def test_packing_spreads_rows_of_one_key(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 50)
+    docs = spark.createDataFrame([(None, i, f"text {i}") for i in range(400)], "doc_id long, size long, text string")
+    packed = packing.pack_documents(docs, 1_000, "doc_id", F.col("size"), F.lit(None), F.lit(None)).toPandas()
+    assert packed.length.sum() == sum(range(400))
+    assert packed.groupby("shard").size().max() < 100
+
+
 def test_neighbour_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(7)
     points = rng.standard_normal((3_000, 16)).astype(float)

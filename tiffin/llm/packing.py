@@ -58,16 +58,18 @@ def pack_documents(
     and its length, both in units of ``size``.
     """
     shards = -(-docs.count() // SHARD) or 1
+    # A key can be null or repeated on many rows, which the other columns spread.
+    row = F.xxhash64(*[F.col(f"`{name}`") for name in docs.columns])
     units = F.coalesce(size.cast("long"), F.lit(0))
     pieces = docs.select(
-        F.col(key).alias("key"), units.alias("size"), source.cast("string").alias("source"), cluster.alias("cluster")
+        F.col(key).alias("key"), units.alias("size"), source.cast("string").alias("source"), cluster.alias("cluster"), row.alias("row")
     ).select(
-        "key", "size", "source", "cluster",
+        "key", "size", "source", "cluster", "row",
         F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity))).alias("start"),
     ).select(
         "key", "source", "cluster", "start",
         F.least(F.col("size") - F.col("start"), F.lit(capacity)).alias("length"),
-        F.pmod(F.xxhash64("key", "start"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("row", "start"), F.lit(shards)).alias("shard"),
     )
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
