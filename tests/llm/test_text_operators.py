@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tiffin.llm import bpe, jobs, language, licenses, main_text, near_duplicates, neighbours, packing, personal_data, quality, toxicity
 
 PROSE = "the cat and the dog of this town went to the old mill and it was as quiet as a stone in the rain "
@@ -107,6 +108,16 @@ def test_language_accuracy_on_held_out_texts(spark, data_root):
     assert language.fit_languages(docs.where("false")) == {}
 
 
+def test_documents_in_no_known_language_are_dropped(spark, data_root):
+    docs = corpus_pipeline.keep_prose(spark, spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "")
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), (60, 6))
+    # Text made up for the test: a language without labelled documents, and random letters.
+    unknown = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan " * 4, " ".join(map("".join, letters))]
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(unknown)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rows, allowMissingColumns=True), "")
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == sorted(row.doc_id for row in docs.select("doc_id").collect())
+
+
 def test_license_phrases_and_templates():
     words, places, first, last, base, labels, score = licenses.scan("Terms: CC-BY, all rights   reserved; cc by")
     assert (words, places, first, last, base) == (8, 3, 1, 6, "cc-by,reserved")
