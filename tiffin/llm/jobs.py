@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import (
     bpe,
+    fill_in_middle,
     language,
     licenses,
     main_text,
@@ -21,6 +22,7 @@ from tiffin.llm import (
     packing,
     personal_data,
     quality,
+    simhash,
     toxicity,
 )
 from tiffin.llm.columns import written
@@ -115,3 +117,19 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(_table(spark, base_dir, "pages"))
+
+
+def fill_in_middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, and digests of the example and of its text."""
+    made = fill_in_middle.fill_in_middle(_table(spark, base_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def near_copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and component of near copies of every document."""
+    found = simhash.simhash_components(_table(spark, base_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
