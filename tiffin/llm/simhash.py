@@ -12,9 +12,8 @@ the blocks together, at most two bits beyond the covering radius. Those are abou
 for each fingerprint, whatever the corpus, so the work grows with the number of fingerprints, and
 unlike fingerprints hardly ever meet.
 
-Fingerprints at one anchor are read in order. As long as each is close to the one before, a chain
-connects them; only where it breaks are they compared with each other, outwards from one, so that a
-crowd of near copies needs one link per fingerprint and not one per pair.
+Fingerprints at one anchor are compared outwards from the middle one, and each that is reached needs
+no more comparing, so a crowd of near copies gets one link per fingerprint and not one per pair.
 
 Defined cases: a text without words, null included, has fingerprint zero, which links like any
 other; a text of fewer words than a shingle is one shingle; repeated rows stay; rows with a null key
@@ -125,9 +124,15 @@ def _to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def crowd_links(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all of the distinct ``prints`` at one anchor which links can connect."""
-    sources, targets = [], []
-    apart, waiting = prints, prints[:0]
+    """Links that connect all of the distinct ``prints`` at one anchor which links can connect.
+
+    They lead outwards from the middle of the crowd. It has the same middle at all its anchors, so
+    most of a fingerprint's links are the same one.
+    """
+    bits = np.unpackbits(prints.astype("<u8").view(np.uint8)).reshape(-1, 64)
+    middle = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(prints)).view("<u8")[0]
+    apart = prints[np.lexsort((prints, np.bitwise_count(prints ^ middle)))]
+    sources, targets, waiting = [], [], prints[:0]
     while len(apart):
         if len(waiting) == 0:
             waiting, apart = apart[:1], apart[1:]
@@ -136,19 +141,18 @@ def crowd_links(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sources.append(found)
         targets.append(np.full(len(found), waiting[0]))
         waiting, apart = np.concatenate([waiting[1:], found]), apart[~near]
-    return (np.concatenate(sources), np.concatenate(targets)) if sources else (prints[:0], prints[:0])
+    return np.concatenate(sources), np.concatenate(targets)
 
 
 def _meeting(anchor: np.ndarray, prints: np.ndarray) -> pd.DataFrame:
     """Links among fingerprints sorted by anchor."""
-    same = anchor[1:] == anchor[:-1]
-    near = same & (np.bitwise_count(prints[1:] ^ prints[:-1]) <= BITS_APART)
-    sources, targets = [prints[1:][near]], [prints[:-1][near]]
-    starts = np.flatnonzero(np.concatenate([[True], ~same]))
-    ends = np.append(starts[1:], len(prints))
-    broken = np.add.reduceat(np.append(same & ~near, False), starts)
-    for start, end in zip(starts[(broken > 0) & (ends - starts > 2)], ends[(broken > 0) & (ends - starts > 2)]):
-        more = crowd_links(prints[start:end])
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    sizes = np.diff(starts, append=len(prints))
+    first = starts[sizes == 2]
+    near = np.bitwise_count(prints[first] ^ prints[first + 1]) <= BITS_APART
+    sources, targets = [prints[first + 1][near]], [prints[first][near]]
+    for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+        more = crowd_links(prints[start : start + size])
         sources.append(more[0])
         targets.append(more[1])
     links = pd.DataFrame({"src": np.concatenate(sources).view(np.int64), "dst": np.concatenate(targets).view(np.int64)})
