@@ -39,6 +39,7 @@ from tiffin.session import run_folder
 WORDS = 4  # words in a shingle
 SEED = 42
 BITS_APART = 4
+CONTRACTIONS = 2  # before the components are searched for
 BLOCK_STARTS = (0, 23, 46)
 LENGTH, CHECK_BITS, RADIUS = 23, 11, 3  # of the Golay code
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
@@ -179,6 +180,18 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _meeting(whole["anchor"].to_numpy(), whole["fingerprint"].to_numpy(np.int64).view(np.uint64))
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Fewer ``links`` (src, dst) with the same components.
+
+    Each fingerprint keeps its smallest partner, and its other partners are linked with that one in
+    its place. In a crowd most of these are the same links.
+    """
+    down = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src != dst").distinct()
+    smallest = down.groupBy("src").agg(F.min("dst").alias("smallest"))
+    moved = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("smallest").alias("dst"))
+    return smallest.withColumnRenamed("smallest", "dst").union(moved.where("src != dst")).distinct()
+
+
 def simhash_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, fingerprint, component_id``: one row per row of ``docs``, the fingerprint as a long."""
     spark = docs.sparkSession
@@ -188,7 +201,9 @@ def simhash_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     folded = written(signed.groupBy("fingerprint").agg(F.min("key").alias("first")), folder, "distinct")
     at_anchors = folded.select("fingerprint").mapInPandas(_to_anchors, "anchor long, fingerprint long")
     together = at_anchors.repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
-    links = together.mapInPandas(_links, "src long, dst long")
+    links = written(together.mapInPandas(_links, "src long, dst long"), folder, "links")
+    for number in range(CONTRACTIONS):
+        links = written(contracted(links), folder, f"links_{number}")
     found = connected_components(spark, links).withColumnRenamed("vertex", "fingerprint")
     # The component is named by its smallest key, not by its smallest fingerprint.
     named = found.join(folded, "fingerprint")
