@@ -18,6 +18,10 @@ TABLES = [
     "purchases",
     "purchase_inserts",
     "member_inserts",
+    "price_history",
+    "redemptions",
+    "app_orders",
+    "order_lines",
 ]
 
 

@@ -6,6 +6,7 @@ splitting a table's rows into several Parquet files and handing them over in ste
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tests.reference import duckdb_rows, normalise
 from tiffin.plans import customers, incremental, reference_sql, runner
 from tiffin.sources import catalog
+from tiffin.sources.ingest import PURCHASE_QUARANTINE
+from tiffin.sources.store import TableStore
 from tiffin.sources.tables import SCHEMAS, read_tables, table_path
 from tiffin.streaming import aggregates
 from tiffin.streaming import ingest as streaming_ingest
@@ -184,18 +187,35 @@ def test_stream_spend_and_visits_restart_without_double_counting(spark, base_dir
 def test_stream_purchase_ingest_restarts_and_appends_each_line_once(spark, base_dir):
     parts = split_table(base_dir, "purchase_inserts", 3)
     folder = feed()
-    work = fresh_dir()
-    paths = (os.path.join(work, "purchases"), os.path.join(work, "quarantine"), os.path.join(work, "ckpt"))
+    store, checkpoint = TableStore(spark, fresh_dir()), fresh_dir()
+    run = lambda: streaming_ingest.stream_purchase_batches(store, stream_of(spark, folder, "purchase_inserts"), checkpoint)
     deliver(folder, parts[:1])
-    streaming_ingest.stream_purchase_batches(spark, stream_of(spark, folder, "purchase_inserts"), *paths)
+    run()
     deliver(folder, parts[1:])
-    got = streaming_ingest.stream_purchase_batches(
-        spark, stream_of(spark, folder, "purchase_inserts"), *paths
-    )
-    again = streaming_ingest.stream_purchase_batches(
-        spark, stream_of(spark, folder, "purchase_inserts"), *paths
-    )
+    got = run()
+    again = run()
     cols, expected = duckdb_rows(base_dir, reference_sql("ingest_purchase_batches"))
     assert got.columns == cols
     assert bag(got) == normalise(expected)
     assert bag(again) == normalise(expected)
+    _, rejected = duckdb_rows(base_dir, reference_sql("rejected_purchase_rows"))
+    assert bag(store.read("purchase_quarantine", PURCHASE_QUARANTINE)) == normalise(rejected)
+
+
+def test_first_member_purchase_keeps_one_day_of_each_member(spark, base_dir):
+    """Purchases of one member arrive newest first and then again later ones."""
+    days = [dt.date(2020, 3, 31) - dt.timedelta(days=i) for i in range(30)] + [dt.date(2021, 1, 1 + i) for i in range(20)]
+    landed = dt.datetime(2021, 2, 1)
+    rows = [(7, day, dish, landed) for day in days for dish in (1, 1, None)]
+    members = spark.createDataFrame([(7, dt.date(2020, 3, 4))], SCHEMAS["gold_members"])
+    folder, sink, checkpoint = feed(), fresh_dir(), fresh_dir()
+    for step in range(0, len(rows), 30):
+        batch = spark.createDataFrame(rows[step : step + 30], SCHEMAS["purchases"])
+        batch.coalesce(1).write.mode("append").parquet(folder)
+        found = aggregates.stream_first_member_purchase(spark, stream_of(spark, folder, "purchases"), members, sink, checkpoint)
+    first = dt.date(2020, 3, 4)
+    assert bag(found) == normalise([(7, first, dish, first, 1) for dish in (1, 1, None)])
+    state = spark.read.format("statestore").load(checkpoint)
+    assert state.count() <= aggregates.GROUPS
+    # Two different rows a day: of 50 days, at most one per group is held.
+    assert state.select(F.explode("value.groupState.details")).count() <= 2 * aggregates.GROUPS

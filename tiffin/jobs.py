@@ -20,14 +20,18 @@ from tiffin.plans import (
     incremental,
     membership,
     models,
+    orders,
+    pricing,
     products,
     quality,
+    redemptions,
     rewards,
     runner,
 )
 from tiffin.session import run_folder
 from tiffin.sources import catalog, ingest
-from tiffin.sources.tables import read_tables
+from tiffin.sources.store import TableStore
+from tiffin.sources.tables import read_tables, table_path
 from tiffin.streaming import aggregates
 from tiffin.streaming import ingest as streaming_ingest
 from tiffin.streaming.sinks import stream_table
@@ -398,21 +402,58 @@ def basket_size_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.basket_size_by_status(t.purchases, t.gold_members)
 
 
+# Prices, redemptions and the order system --------------------------------------------------
+
+
+def purchases_at_order_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase with the list price of its order day."""
+    t = read_tables(spark, base_dir)
+    return pricing.purchases_at_order_price(t.purchases, t.price_history)
+
+
+def price_change_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases of each dish in the four weeks before and after every change of its list price."""
+    t = read_tables(spark, base_dir)
+    return pricing.price_change_response(t.purchases, t.price_history)
+
+
+def net_points_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loyalty points each customer earned, spent and still holds."""
+    t = read_tables(spark, base_dir)
+    return redemptions.net_points_balance(t.redemptions, t.purchases, t.menu_products, t.point_rules)
+
+
+def overdrawn_redemptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Redemptions of more points than the customer held at that moment."""
+    t = read_tables(spark, base_dir)
+    return redemptions.overdrawn_redemptions(t.redemptions, t.purchases, t.menu_products, t.point_rules)
+
+
+def order_log_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the purchase log and the order system disagree on the units a customer bought."""
+    t = read_tables(spark, base_dir)
+    return orders.order_log_differences(t.purchases, t.app_orders, t.order_lines)
+
+
 # Raw batch ingestion ----------------------------------------------------------------------
 #
-# Jobs that write take a fresh folder under the cluster's shared folder
-# (``spark.checkpoint.dir``) for their tables, quarantines and stream checkpoints.
+# Jobs that write keep their tables, quarantines and stream checkpoints in ``folder``. Called
+# again with the same folder, a job goes on where it stopped; without one it starts anew in a
+# fresh folder under the cluster's shared folder (``spark.checkpoint.dir``).
+
 
+def _store(spark: SparkSession, base_dir: str, job: str, folder: str | None, *tables: str) -> TableStore:
+    """The job's store, which starts from ``tables`` as they are under ``base_dir``."""
+    store = TableStore(spark, os.path.join(folder or run_folder(spark, job), "store"))
+    store.adopt({name: table_path(base_dir, name) for name in tables})
+    return store
 
-def ingest_purchase_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def ingest_purchase_batches(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Validate raw purchase batches and append each accepted line to purchases once."""
-    t = read_tables(spark, base_dir)
-    out = run_folder(spark, "ingest_purchase_batches")
-    purchases_path = os.path.join(out, "purchases")
-    ingest.apply_purchase_lines(
-        spark, t.purchase_inserts, purchases_path, os.path.join(out, "purchase_quarantine")
-    )
-    return ingest.appended_purchase_lines(spark, purchases_path)
+    store = _store(spark, base_dir, "ingest_purchase_batches", folder, "purchases")
+    ingest.apply_purchase_lines(store, read_tables(spark, base_dir).purchase_inserts)
+    return ingest.appended_purchase_lines(store)
 
 
 def rejected_purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,15 +461,11 @@ def rejected_purchase_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rejected_purchase_rows(read_tables(spark, base_dir).purchase_inserts)
 
 
-def ingest_member_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_member_batches(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Insert raw loyalty sign-ups with one membership per user; quarantine the rest."""
-    t = read_tables(spark, base_dir)
-    out = run_folder(spark, "ingest_member_batches")
-    members_path = os.path.join(out, "gold_members")
-    ingest.apply_member_lines(
-        spark, t.member_inserts, t.gold_members, members_path, os.path.join(out, "member_quarantine")
-    )
-    return ingest.appended_member_lines(spark, members_path)
+    store = _store(spark, base_dir, "ingest_member_batches", folder, "gold_members")
+    ingest.apply_member_lines(store, read_tables(spark, base_dir).member_inserts)
+    return ingest.appended_member_lines(store)
 
 
 def rejected_member_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,10 +474,10 @@ def rejected_member_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rejected_member_rows(t.member_inserts, t.gold_members)
 
 
-def customer_spend_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_spend_incremental(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-customer spend kept current by merging accepted raw purchase batches."""
     t = read_tables(spark, base_dir)
-    state = os.path.join(run_folder(spark, "customer_spend_incremental"), "spend")
+    state = os.path.join(folder or run_folder(spark, "customer_spend_incremental"), "spend")
     return incremental.customer_spend_incremental(
         spark, t.purchases, t.menu_products, t.purchase_inserts, state
     )
@@ -453,8 +490,11 @@ def load_loyalty_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def run_customer_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the fourteen customer analyses and write each result under its own name."""
+def run_customer_analysis(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the fourteen customer analyses and write each result under its own name.
+
+    Results that an earlier run left in ``folder`` are replaced.
+    """
     t = read_tables(spark, base_dir)
     return runner.run_customer_analysis(
         spark,
@@ -462,46 +502,44 @@ def run_customer_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
         t.menu_products,
         t.gold_members,
         t.point_rules,
-        run_folder(spark, "run_customer_analysis"),
+        folder or run_folder(spark, "run_customer_analysis"),
     )
 
 
+def refresh_customer_analysis(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the delivered batches to the stored tables, then rerun the fourteen analyses on them."""
+    store = _store(spark, base_dir, "refresh_customer_analysis", folder, *runner.ANALYSED)
+    t = read_tables(spark, base_dir)
+    return runner.refresh_customer_analysis(store, t.purchase_inserts, t.member_inserts)
+
+
 # Streaming ------------------------------------------------------------------------------
 
 
-def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    out = run_folder(spark, job)
+def _stream_paths(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    out = folder or run_folder(spark, job)
     return os.path.join(out, "result"), os.path.join(out, "checkpoint")
 
 
-def stream_purchase_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_purchase_batches(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest raw purchase batches read as a stream, each accepted line appended once."""
-    out = run_folder(spark, "stream_purchase_batches")
-    return streaming_ingest.stream_purchase_batches(
-        spark,
-        stream_table(spark, base_dir, "purchase_inserts"),
-        os.path.join(out, "purchases"),
-        os.path.join(out, "purchase_quarantine"),
-        os.path.join(out, "checkpoint"),
-    )
+    folder = folder or run_folder(spark, "stream_purchase_batches")
+    store = _store(spark, base_dir, "stream_purchase_batches", folder, "purchases")
+    lines = stream_table(spark, base_dir, "purchase_inserts")
+    return streaming_ingest.stream_purchase_batches(store, lines, os.path.join(folder, "checkpoint"))
 
 
-def stream_member_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_member_batches(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Insert loyalty sign-ups read as a stream, one membership per user."""
-    out = run_folder(spark, "stream_member_batches")
-    return streaming_ingest.stream_member_batches(
-        spark,
-        stream_table(spark, base_dir, "member_inserts"),
-        read_tables(spark, base_dir).gold_members,
-        os.path.join(out, "gold_members"),
-        os.path.join(out, "member_quarantine"),
-        os.path.join(out, "checkpoint"),
-    )
+    folder = folder or run_folder(spark, "stream_member_batches")
+    store = _store(spark, base_dir, "stream_member_batches", folder, "gold_members")
+    lines = stream_table(spark, base_dir, "member_inserts")
+    return streaming_ingest.stream_member_batches(store, lines, os.path.join(folder, "checkpoint"))
 
 
-def stream_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_customer_spend(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's list-price spend maintained from the purchase log as a stream."""
-    sink, checkpoint = _stream_paths(spark, "stream_customer_spend")
+    sink, checkpoint = _stream_paths(spark, "stream_customer_spend", folder)
     return aggregates.stream_customer_spend(
         spark,
         stream_table(spark, base_dir, "purchases"),
@@ -511,9 +549,9 @@ def stream_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Daily purchases and revenue from the purchase log as a stream, late rows dropped."""
-    sink, checkpoint = _stream_paths(spark, "stream_daily_revenue")
+    sink, checkpoint = _stream_paths(spark, "stream_daily_revenue", folder)
     return aggregates.stream_daily_revenue(
         spark,
         stream_table(spark, base_dir, "purchases"),
@@ -523,9 +561,9 @@ def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stream_first_member_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_first_member_purchase(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Each gold member's first purchase day on or after joining, from the purchase stream."""
-    sink, checkpoint = _stream_paths(spark, "stream_first_member_purchase")
+    sink, checkpoint = _stream_paths(spark, "stream_first_member_purchase", folder)
     return aggregates.stream_first_member_purchase(
         spark,
         stream_table(spark, base_dir, "purchases"),
@@ -535,10 +573,10 @@ def stream_first_member_purchase(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def stream_points_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_points_balance(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's loyalty point total maintained from the purchase stream."""
     t = read_tables(spark, base_dir)
-    sink, checkpoint = _stream_paths(spark, "stream_points_balance")
+    sink, checkpoint = _stream_paths(spark, "stream_points_balance", folder)
     return aggregates.stream_points_balance(
         spark,
         stream_table(spark, base_dir, "purchases"),
@@ -549,9 +587,9 @@ def stream_points_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stream_visit_days(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_visit_days(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's count of distinct visit days maintained from the purchase stream."""
-    sink, checkpoint = _stream_paths(spark, "stream_visit_days")
+    sink, checkpoint = _stream_paths(spark, "stream_visit_days", folder)
     return aggregates.stream_visit_days(
         spark, stream_table(spark, base_dir, "purchases"), sink, checkpoint
     )

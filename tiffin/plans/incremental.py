@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.plans.customers import spend_per_customer
-from tiffin.sources.ingest import LINE_KEY, accepted_purchase_lines, read_or_empty
+from tiffin.sources.ingest import LINE_KEY, accepted_purchase_lines
+from tiffin.sources.store import read_or_empty
 
 STATE = T.StructType(
     [

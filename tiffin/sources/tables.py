@@ -1,6 +1,6 @@
 """Declared schemas of the loyalty tables and a lazy reader for them.
 
-Seven tables describe the app:
+Eleven tables describe the app:
 
 * ``app_users``        registered customers (user_id, signup_date, city)
 * ``gold_members``     loyalty sign-ups (user_id, member_since); membership never ends
@@ -10,6 +10,10 @@ Seven tables describe the app:
                        separate purchases and are never de-duplicated
 * ``purchase_inserts`` raw delivered batches of new purchases (dates as text)
 * ``member_inserts``   raw delivered batches of new loyalty sign-ups (dates as text)
+* ``price_history``    first day of each list price of a dish; NULL while it had none
+* ``redemptions``      loyalty points spent on cashback; rows of one redemption_id are copies
+* ``app_orders``       orders in the order system, which began later than the purchase log
+* ``order_lines``      dishes and quantities of those orders
 
 No foreign key is enforced: any id may dangle, and keys may repeat. The analyses state
 what they do with each case rather than assuming clean data.
@@ -81,6 +85,39 @@ MEMBER_INSERTS = T.StructType(
     ]
 )
 
+PRICE_HISTORY = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("price", T.LongType()),
+    ]
+)
+
+REDEMPTIONS = T.StructType(
+    [
+        T.StructField("redemption_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("redeemed_at", T.TimestampType()),
+        T.StructField("points", T.LongType()),
+    ]
+)
+
+APP_ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+    ]
+)
+
+ORDER_LINES = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.LongType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "app_users": APP_USERS,
     "gold_members": GOLD_MEMBERS,
@@ -89,6 +126,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "purchase_inserts": PURCHASE_INSERTS,
     "member_inserts": MEMBER_INSERTS,
+    "price_history": PRICE_HISTORY,
+    "redemptions": REDEMPTIONS,
+    "app_orders": APP_ORDERS,
+    "order_lines": ORDER_LINES,
 }
 
 # Primary key of each keyed table (the first column); purchases and the raw feeds have none.
@@ -148,6 +189,22 @@ class LoyaltyTables:
     def member_inserts(self) -> DataFrame:
         return self.table("member_inserts")
 
+    @property
+    def price_history(self) -> DataFrame:
+        return self.table("price_history")
+
+    @property
+    def redemptions(self) -> DataFrame:
+        return self.table("redemptions")
+
+    @property
+    def app_orders(self) -> DataFrame:
+        return self.table("app_orders")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.table("order_lines")
+
 
 def read_tables(spark: SparkSession, base_dir: str) -> LoyaltyTables:
     """Handle on the loyalty tables stored under ``base_dir``."""

@@ -1,8 +1,8 @@
 """Running results over the purchase log read as a stream.
 
 The dimensions (menu, rules, memberships) are fixed tables joined to the stream. State
-is one row per key of the result (customer, day, or customer-day-dish for first member
-purchases), kept by Spark's state store and checkpointed; results reach the upsert sink
+is one row per key of the result (customer, day, or the first day of a member), kept by
+Spark's state store and checkpointed; results reach the upsert sink
 of ``tiffin.streaming.sinks`` and are read back as the latest value per key. Late rows
 count whenever they arrive unless a function says otherwise, and a restart from the
 checkpoint neither loses nor repeats a row.
@@ -10,9 +10,14 @@ checkpoint neither loses nor repeats a row.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from tiffin.functions.points import point_units, units_to_points
 from tiffin.operators.joins import (
@@ -125,6 +130,28 @@ def stream_visit_days(
     return seen.groupBy("user_id").agg(F.count("order_date").alias("visit_days"))
 
 
+# A customer's purchases are dealt to this many groups, so that one customer is never one task.
+GROUPS = 16
+_SEEN = "day int, details array<string>, units array<long>"
+
+
+def _earliest_day(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Units per detail on the earliest day seen; all that the state keeps is that day."""
+    day, details, units = state.get if state.exists else (None, [], [])
+    counts = Counter(dict(zip(details, units)))
+    before = day, dict(counts)
+    for rows in batches:
+        first = int(rows["day"].min())
+        if day is None or first < day:
+            day, counts = first, Counter()
+        counts.update(rows["detail"][rows["day"] == day])
+    if (day, counts) != before:
+        state.update((day, list(counts), list(counts.values())))
+        yield pd.DataFrame({"user_id": key[0], "day": day, "detail": list(counts), "units": list(counts.values())})
+
+
 def stream_first_member_purchase(
     spark: SparkSession,
     purchases: DataFrame,
@@ -135,8 +162,9 @@ def stream_first_member_purchase(
     """``user_id, order_date, product_id, member_since, rnk``: each member's first purchase day
     on or after joining, as the stream stands.
 
-    Matched purchases are counted per (customer, day, dish, membership row); the earliest
-    day is chosen on read, so a late row with an earlier date replaces what was shown.
+    Purchases later than the earliest day that their group has seen leave no trace in the state, so
+    it holds at most ``GROUPS`` days of each member however long the stream runs. A late row with an
+    earlier date replaces what was shown.
     """
     m = memberships(gold_members).withColumnRenamed("user_id", "_member_user")
     matched = purchases.join(
@@ -144,23 +172,27 @@ def stream_first_member_purchase(
         (F.col("user_id") == F.col("_member_user"))
         & (F.col("order_date") >= F.col("member_since")),
         "inner",
-    ).drop("_member_user")
-    counts = matched.groupBy("user_id", "order_date", "product_id", "member_since").agg(
-        F.count(F.lit(1)).alias("units")
+    ).select(
+        "user_id",
+        F.unix_date("order_date").alias("day"),
+        F.to_json(F.struct("product_id", "member_since")).alias("detail"),
+    ).withColumn("group", F.pmod(F.xxhash64("day", "detail"), F.lit(GROUPS)))
+    earliest = matched.groupBy("user_id", "group").applyInPandasWithState(
+        _earliest_day, "user_id long, day int, detail string, units long", _SEEN, "update", "NoTimeout"
     )
-    upsert_stream(counts, sink, checkpoint)
+    upsert_stream(earliest, sink, checkpoint)
     schema = T.StructType(
         [
             T.StructField("user_id", T.LongType()),
-            T.StructField("order_date", T.DateType()),
-            T.StructField("product_id", T.LongType()),
-            T.StructField("member_since", T.DateType()),
+            T.StructField("day", T.IntegerType()),
+            T.StructField("detail", T.StringType()),
             T.StructField("units", T.LongType()),
         ]
     )
-    current = latest_values(
-        spark, sink, schema, ["user_id", "order_date", "product_id", "member_since"]
-    )
+    detail = F.from_json("detail", "product_id long, member_since date").alias("detail")
+    current = latest_values(spark, sink, schema, ["user_id", "day", "detail"]).select(
+        "user_id", F.date_from_unix_date("day").alias("order_date"), detail, "units"
+    ).select("user_id", "order_date", "detail.*", "units")
     first = keep_extreme_day(current, ["user_id"], earliest=True, null_is_earliest=False)
     return expand_units(first).select(
         "user_id", "order_date", "product_id", "member_since", F.lit(1).cast("long").alias("rnk")
