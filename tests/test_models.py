@@ -7,12 +7,16 @@ forecast is judged on the last four weeks of the log, forecast from the weeks be
 
 from __future__ import annotations
 
+import bisect
 import os
 
+import pandas as pd
 import pytest
 
 from tests.reference import duckdb_rows
 from tiffin import jobs
+from tiffin.plans import models
+from tiffin.sources.tables import read_tables
 
 
 def folder_path(data_root, folder="sf0.01"):
@@ -44,6 +48,45 @@ def test_auc_helper():
     assert auc([(0.5, 0), (0.5, 1)]) == 0.5
 
 
+def test_lifetime_value_on_the_held_out_year(spark, data_root):
+    base_dir = folder_path(data_root)
+    actual = {
+        user: (later, before)
+        for user, later, before in duckdb_rows(
+            base_dir,
+            """
+            SELECT p.user_id,
+                   COALESCE(SUM(m.price) FILTER (WHERE order_date >= DATE '2021-01-01'
+                                                   AND order_date < DATE '2022-01-01'), 0),
+                   COALESCE(SUM(m.price) FILTER (WHERE order_date >= DATE '2020-01-01'
+                                                   AND order_date < DATE '2021-01-01'), 0)
+            FROM purchases p LEFT JOIN menu_products m USING (product_id)
+            WHERE p.user_id IS NOT NULL
+            GROUP BY p.user_id
+            HAVING MIN(order_date) < DATE '2021-01-01'
+            """,
+        )[1]
+    }
+    rows = jobs.customer_lifetime_value(spark, base_dir).collect()
+    assert sorted(r.user_id for r in rows) == sorted(actual)
+    assert min(r.expected_spend for r in rows) >= 0
+    ordered = sorted((-r.expected_spend for r in rows))
+    assert all(r.value_rank == bisect.bisect_left(ordered, -r.expected_spend) + 1 for r in rows)
+    spent = pd.Series([float(actual[r.user_id][0]) for r in rows])
+    last = pd.Series([float(actual[r.user_id][1]) for r in rows])
+    expected = pd.Series([r.expected_spend for r in rows])
+    assert expected.rank().corr(spent.rank()) >= 0.6
+    assert (expected - spent).abs().mean() < (last - spent).abs().mean()
+    assert abs(expected.sum() / spent.sum() - 1) < 0.3
+
+
+def test_lifetime_value_without_a_long_history(spark, data_root):
+    t = read_tables(spark, folder_path(data_root, "sf0.001"))
+    recent = t.purchases.where("order_date >= '2020-06-01'")
+    assert models.customer_lifetime_value(recent, t.menu_products).where("value_rank = 1").count() == 1
+    assert models.customer_lifetime_value(recent.where("false"), t.menu_products).count() == 0
+
+
 def test_churn_scores_separate_held_out_customers(spark, data_root):
     base_dir = folder_path(data_root)
     labels = dict(

@@ -657,6 +657,12 @@ def member_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.member_conversion_model(t.app_users, t.gold_members, t.purchases)
 
 
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List-price spend expected of each customer in the year from 2021-01-01, highest ranked first."""
+    t = read_tables(spark, base_dir)
+    return models.customer_lifetime_value(t.purchases, t.menu_products)
+
+
 def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behavioural customer segments from recency, frequency, spend and membership."""
     t = read_tables(spark, base_dir)

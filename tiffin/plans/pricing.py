@@ -32,7 +32,11 @@ def purchases_at_order_price(purchases: DataFrame, price_history: DataFrame) ->
     Purchases meet one row per dish, so none is lost or doubled. That side is broadcast while it is
     small; when it is not, the best sellers' purchases are split over several tasks at run time.
     """
-    priced = purchases.join(price_lists(price_history), "product_id", "left")
+    # The second key adds nothing to the match. It makes the lists, which are grouped by the first, a
+    # shuffle of their own, without which Spark does not split skewed partitions of a join.
+    spread = F.xxhash64("product_id").alias("spread")
+    lists = price_lists(price_history).select("*", spread)
+    priced = purchases.select("*", spread).join(lists, ["product_id", "spread"], "left")
     return priced.select(
         "user_id", "order_date", "product_id", "loaded_at", price_on(F.col("prices"), F.col("order_date")).alias("price")
     )
