@@ -202,20 +202,20 @@ def test_stream_purchase_ingest_restarts_and_appends_each_line_once(spark, base_
     assert bag(store.read("purchase_quarantine", PURCHASE_QUARANTINE)) == normalise(rejected)
 
 
-def test_first_member_purchase_keeps_one_day_of_each_member(spark, base_dir):
-    """Purchases of one member arrive newest first and then again later ones."""
+def test_first_member_purchase_keeps_one_day_of_each_member(spark, monkeypatch):
+    """A member's purchases arrive newest first, then later ones, over ten micro-batches."""
+    monkeypatch.setattr(aggregates, "SNAPSHOT_EVERY", 3)
     days = [dt.date(2020, 3, 31) - dt.timedelta(days=i) for i in range(30)] + [dt.date(2021, 1, 1 + i) for i in range(20)]
-    landed = dt.datetime(2021, 2, 1)
-    rows = [(7, day, dish, landed) for day in days for dish in (1, 1, None)]
+    rows = [(7, day, dish, dt.datetime(2021, 2, 1)) for day in days for dish in (1, 1, None)]
     members = spark.createDataFrame([(7, dt.date(2020, 3, 4))], SCHEMAS["gold_members"])
     folder, sink, checkpoint = feed(), fresh_dir(), fresh_dir()
-    for step in range(0, len(rows), 30):
-        batch = spark.createDataFrame(rows[step : step + 30], SCHEMAS["purchases"])
-        batch.coalesce(1).write.mode("append").parquet(folder)
-        found = aggregates.stream_first_member_purchase(spark, stream_of(spark, folder, "purchases"), members, sink, checkpoint)
+    run = lambda: aggregates.stream_first_member_purchase(spark, stream_of(spark, folder, "purchases"), members, sink, checkpoint)
+    for step in range(0, len(rows), 15):
+        spark.createDataFrame(rows[step : step + 15], SCHEMAS["purchases"]).coalesce(1).write.mode("append").parquet(folder)
+        if step in (45, 90):
+            run()  # stopped and started again
     first = dt.date(2020, 3, 4)
-    assert bag(found) == normalise([(7, first, dish, first, 1) for dish in (1, 1, None)])
-    state = spark.read.format("statestore").load(checkpoint)
-    assert state.count() <= aggregates.GROUPS
-    # Two different rows a day: of 50 days, at most one per group is held.
-    assert state.select(F.explode("value.groupState.details")).count() <= 2 * aggregates.GROUPS
+    assert bag(run()) == normalise([(7, first, dish, first, 1) for dish in (1, 1, None)])
+    stored = {r.epoch: r["count"] for r in spark.read.parquet(sink).groupBy("epoch").count().collect()}
+    # The last snapshot holds one day, and later purchases added nothing.
+    assert stored.pop(9) == 2 and 7 not in stored and 8 not in stored

@@ -1,8 +1,8 @@
 """Running results over the purchase log read as a stream.
 
 The dimensions (menu, rules, memberships) are fixed tables joined to the stream. State
-is one row per key of the result (customer, day, or the first day of a member), kept by
-Spark's state store and checkpointed; results reach the upsert sink
+is one row per key of the result (customer or day), kept by Spark's state store and
+checkpointed; results reach the upsert sink
 of ``tiffin.streaming.sinks`` and are read back as the latest value per key. Late rows
 count whenever they arrive unless a function says otherwise, and a restart from the
 checkpoint neither loses nor repeats a row.
@@ -10,24 +10,21 @@ checkpoint neither loses nor repeats a row.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from tiffin.functions.points import point_units, units_to_points
 from tiffin.operators.joins import (
     dish_listings,
     listed_price_totals,
-    memberships,
+    match_memberships,
+    on_or_after,
     with_rules,
 )
 from tiffin.operators.ranking import expand_units, keep_extreme_day
-from tiffin.streaming.sinks import latest_values, upsert_stream
+from tiffin.sources.store import read_or_empty
+from tiffin.streaming.sinks import latest_values, run_available, upsert_stream, write_epoch
 
 
 def stream_customer_spend(
@@ -130,26 +127,45 @@ def stream_visit_days(
     return seen.groupBy("user_id").agg(F.count("order_date").alias("visit_days"))
 
 
-# A customer's purchases are dealt to this many groups, so that one customer is never one task.
-GROUPS = 16
-_SEEN = "day int, details array<string>, units array<long>"
+# Every so many micro-batches the sink gets the rows of all members, and what came before is no longer read.
+SNAPSHOT_EVERY = 16
+_MATCH = ["user_id", "order_date", "product_id", "member_since"]
+_FIRST_DAYS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("member_since", T.DateType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
+def _earliest(counts: DataFrame) -> DataFrame:
+    """Units per match, of each member's earliest day only."""
+    summed = counts.groupBy(*_MATCH).agg(F.sum("units").alias("units"))
+    return keep_extreme_day(summed, ["user_id"], earliest=True, null_is_earliest=False)
+
+
+def _first_days(spark: SparkSession, sink: str, epochs: int) -> DataFrame:
+    """Each member's first member day after the first ``epochs`` micro-batches."""
+    snapshot = max(epochs - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    stored = read_or_empty(spark, sink, _FIRST_DAYS)
+    return _earliest(stored.where((F.col("epoch") >= snapshot) & (F.col("epoch") < epochs)))
 
 
-def _earliest_day(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Units per detail on the earliest day seen; all that the state keeps is that day."""
-    day, details, units = state.get if state.exists else (None, [], [])
-    counts = Counter(dict(zip(details, units)))
-    before = day, dict(counts)
-    for rows in batches:
-        first = int(rows["day"].min())
-        if day is None or first < day:
-            day, counts = first, Counter()
-        counts.update(rows["detail"][rows["day"] == day])
-    if (day, counts) != before:
-        state.update((day, list(counts), list(counts.values())))
-        yield pd.DataFrame({"user_id": key[0], "day": day, "detail": list(counts), "units": list(counts.values())})
+def _keep_first_days(matched: DataFrame, epoch_id: int, sink: str) -> None:
+    """Store what a micro-batch changes: matches on a member's earliest day so far, or before it."""
+    found = _earliest(matched.withColumn("units", F.lit(1).cast("long")))
+    known = _first_days(matched.sparkSession, sink, epoch_id)
+    if epoch_id % SNAPSHOT_EVERY == 0:
+        changed = _earliest(known.unionByName(found))
+    else:
+        days = known.groupBy("user_id").agg(F.min("order_date").alias("known_day"))
+        still_first = F.col("known_day").isNull() | (F.col("order_date") <= F.col("known_day"))
+        changed = found.join(days, "user_id", "left").where(still_first).drop("known_day")
+    write_epoch(changed, epoch_id, sink)
 
 
 def stream_first_member_purchase(
@@ -162,38 +178,18 @@ def stream_first_member_purchase(
     """``user_id, order_date, product_id, member_since, rnk``: each member's first purchase day
     on or after joining, as the stream stands.
 
-    Purchases later than the earliest day that their group has seen leave no trace in the state, so
-    it holds at most ``GROUPS`` days of each member however long the stream runs. A late row with an
-    earlier date replaces what was shown.
+    The state is the sink itself. Purchases later than a member's earliest day are not stored, and
+    regular snapshots leave out days that an earlier one has replaced, so it holds about a day of each
+    member however long the stream runs. A late row with an earlier date replaces what was shown.
     """
-    m = memberships(gold_members).withColumnRenamed("user_id", "_member_user")
-    matched = purchases.join(
-        m,
-        (F.col("user_id") == F.col("_member_user"))
-        & (F.col("order_date") >= F.col("member_since")),
-        "inner",
-    ).select(
-        "user_id",
-        F.unix_date("order_date").alias("day"),
-        F.to_json(F.struct("product_id", "member_since")).alias("detail"),
-    ).withColumn("group", F.pmod(F.xxhash64("day", "detail"), F.lit(GROUPS)))
-    earliest = matched.groupBy("user_id", "group").applyInPandasWithState(
-        _earliest_day, "user_id long, day int, detail string, units long", _SEEN, "update", "NoTimeout"
-    )
-    upsert_stream(earliest, sink, checkpoint)
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.LongType()),
-            T.StructField("day", T.IntegerType()),
-            T.StructField("detail", T.StringType()),
-            T.StructField("units", T.LongType()),
-        ]
-    )
-    detail = F.from_json("detail", "product_id long, member_since date").alias("detail")
-    current = latest_values(spark, sink, schema, ["user_id", "day", "detail"]).select(
-        "user_id", F.date_from_unix_date("day").alias("order_date"), detail, "units"
-    ).select("user_id", "order_date", "detail.*", "units")
-    first = keep_extreme_day(current, ["user_id"], earliest=True, null_is_earliest=False)
-    return expand_units(first).select(
-        "user_id", "order_date", "product_id", "member_since", F.lit(1).cast("long").alias("rnk")
+    matched = match_memberships(purchases, gold_members, on_or_after).select(*_MATCH)
+    query = (
+        matched.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, epoch_id: _keep_first_days(batch, epoch_id, sink))
+        .trigger(availableNow=True)
+        .start()
     )
+    run_available(query)
+    last = read_or_empty(spark, sink, _FIRST_DAYS).select(F.max("epoch")).first()[0]
+    first = _first_days(spark, sink, 0 if last is None else last + 1)
+    return expand_units(first).select(*_MATCH, F.lit(1).cast("long").alias("rnk"))
