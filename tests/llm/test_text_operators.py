@@ -276,3 +276,14 @@ def test_main_text_without_text_repeated_on_most_pages(spark):
 def test_main_text_without_scripts_between_its_words():
     page = main_text.Page("<html><head><title>t</title><style>p{}</style></head><body><p>One <script>var a</script>two")
     assert [text for _, text, _ in page.blocks] == ["One two"]
+
+
+def test_toxicity_job_is_repeatable_and_takes_clashing_columns(spark, tmp_path):
+    """Texts and labels are made up for the test."""
+    texts = [(i, PROSE + ("you vile rotten fool" if i % 4 == 0 else f"word{i % 7}"), "clash") for i in range(200)]
+    spark.createDataFrame([*texts, (None, None, "x"), (900, "", "x")], "doc_id long, text string, toxic string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 4 == 0)) for i in range(0, 200, 2)] + [(1, None), (901, 1)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    first, second = (sorted(jobs.document_toxicity(spark, str(tmp_path)).na.fill(-1).collect()) for _ in range(2))
+    assert first == second and len(first) == 202
+    assert [row.doc_id for row in first if row.toxic] == list(range(0, 200, 4))

@@ -102,7 +102,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     From an expected severity of 0.5 on a document counts as toxic.
     """
     docs = _table(spark, base_dir, "documents")
-    labelled = docs.join(_table(spark, base_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    # The few texts to learn from are chosen by their labels, so that no other text is moved.
+    labels = toxicity.chosen(_table(spark, base_dir, "labels").select("doc_id", "toxic").where("toxic is not null"), "doc_id")
+    labelled = written(docs.select("doc_id", "text").join(labels, "doc_id"), run_folder(spark, "toxicity"), "labelled")
     model = toxicity.fit_severity(toxicity.grades_from_labels(labelled))
     severity = toxicity.expected_severity(F.col("text"), model).alias("severity")
     return docs.select("doc_id", severity).withColumn("toxic", F.col("severity") >= 0.5)

@@ -80,11 +80,16 @@ def fit_model(texts: list[set[bytes]], grades: np.ndarray) -> SeverityModel:
     return SeverityModel(dict(zip(vocabulary, weights.tolist())), tuple(thresholds.tolist()))
 
 
+def chosen(rows: DataFrame, key: str) -> DataFrame:
+    """About ``TRAINING_TEXTS`` of ``rows``, told by a hash of ``key`` and so the same in every run."""
+    share = min(1.0, TRAINING_TEXTS / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def fit_severity(graded: DataFrame, text: str = "text", grade: str = "grade") -> SeverityModel:
     """Model of the texts in ``graded``, whose grades count up from 0 (harmless)."""
     known = graded.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(text, grade)
-    share = min(1.0, TRAINING_TEXTS / max(known.count(), 1))
-    rows = known.sample(share, seed=5).toPandas()
+    rows = chosen(known, text).toPandas().sort_values([text, grade])
     return fit_model([set(words_of(t)) for t in rows[text]], rows[grade].to_numpy(np.int64))
 
 
@@ -97,8 +102,7 @@ def grades_from_labels(labelled: DataFrame, text: str = "text", toxic: str = "to
     known = labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull()).select(
         F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")
     )
-    share = min(1.0, TRAINING_TEXTS / max(known.count(), 1))
-    rows = known.sample(share, seed=5).toPandas()
+    rows = chosen(known, "text").toPandas().sort_values(["text", "toxic"])
     texts = [set(words_of(t)) for t in rows["text"]]
     abusive = rows["toxic"].to_numpy() > 0
     if not abusive.any() or abusive.all():
