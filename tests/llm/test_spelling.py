@@ -35,7 +35,7 @@ def texts_of(words: dict[str, int]) -> list[str | None]:
     chance = random.Random(1)
     every = [word for word, count in words.items() for _ in range(count)]
     chance.shuffle(every)
-    return [None, "", "—", *("".join(w + chance.choice(" ,\n1ß€"[:4]) for w in every[i::7]) for i in range(7))]
+    return [None, "", "—", *("".join(w + chance.choice(" ,\n1€") for w in every[i::7]) for i in range(7))]
 
 
 def test_variants_equal_brute_force(spark):
