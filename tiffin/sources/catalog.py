@@ -48,7 +48,7 @@ def load_loyalty_tables(
     """Write the five loyalty tables (and quarantines) into ``namespace`` under ``location``.
 
     Returns ``table_name, rows_read, rows_written, rows_quarantined`` per source table,
-    counted from the written tables, with rows_read = rows_written + rows_quarantined.
+    each counted where it lies, so that rows_read differs from the other two together if a row is lost.
     """
     spark.sql(
         f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{os.path.join(location, namespace)}'"
@@ -66,11 +66,12 @@ def load_loyalty_tables(
         else:
             _save(df, target, os.path.join(location, namespace, name))
             quarantined = F.lit(0).cast("long")
+        read = df.select(F.count(F.lit(1))).scalar()
         written = spark.table(target).select(F.count(F.lit(1))).scalar()
         counts.append(
             spark.range(1).select(
                 F.lit(name).alias("table_name"),
-                (written + quarantined).cast("long").alias("rows_read"),
+                read.cast("long").alias("rows_read"),
                 written.cast("long").alias("rows_written"),
                 quarantined.cast("long").alias("rows_quarantined"),
             )
