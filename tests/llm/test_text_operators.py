@@ -140,7 +140,8 @@ def test_severity_grows_with_abuse():
     assert toxicity.fit_model([], np.array([], int)).expected({b"bad"}) == 0
 
 
-def test_near_duplicates_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("paired", [4, 256])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, paired):
     # Small blocks make clusters span several of them.
     rng = np.random.default_rng(3)
     base = [f"w{i}" for i in range(120)]
@@ -158,11 +159,26 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "PAIRED", paired)
     rows = near_duplicates.near_duplicate_components(table(spark, texts)).collect()
     assert {row.doc_id: row.component_id for row in rows} == dict(enumerate(component))
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in rows)
 
 
+def test_texts_of_one_template_that_do_not_link_never_meet(spark, monkeypatch):
+    # Texts made up for the test: 45 shared words in a row and 25 of their own, a similarity of about 0.4.
+    template = " ".join(f"t{i}" for i in range(45))
+    texts = [template + "".join(f" own{i}x{k}" for k in range(25)) for i in range(600)]
+    docs = table(spark, [*texts, texts[0] + " more"])
+    compared = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *args: compared.append(args[2].count()) or links(*args))
+    monkeypatch.setattr(near_duplicates, "PAIRED", 50)
+    rows = near_duplicates.near_duplicate_components(docs).collect()
+    assert {row.doc_id: row.component_id for row in rows} == dict(enumerate([*range(600), 0]))
+    assert compared == [1]
+
+
 def test_packing_keeps_conflicts_apart_and_texts_whole(spark):
     rng = np.random.default_rng(5)
     sizes = [0, 250, *map(int, rng.integers(1, 100, 300))]

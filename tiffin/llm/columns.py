@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.session import run_folder
+
 
 def computed(df: DataFrame, *keep: str, **columns: Column) -> DataFrame:
     """``df`` with ``columns`` evaluated once per row, and of its own columns only ``keep``.
@@ -26,3 +31,14 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     """``df`` as a table in the shared folder: it is computed once and outlives executors."""
     df.write.parquet(f"{folder}/{name}")
     return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh shared folder for the tables that one run of ``job`` needs on its way; it goes when the run ends."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

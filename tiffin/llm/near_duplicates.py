@@ -5,9 +5,10 @@ Two documents link when their sets' Jaccard similarity is 0.8 or more. The answe
 smallest key reachable from each document by links.
 
 1. Documents with equal sets are folded into one.
-2. Min-hash bands bring together the sets that may link: of two sets at similarity 0.8, all
-   ``BANDS`` bands differ with a chance of one in a billion, and higher similarity is safer.
-   Pairs whose min-hash bits rule out a link are dropped; what stays connected is a cluster.
+2. All shingles get one global order, rare ones first. Two sets that link hold a common shingle
+   among the first fifth (and one more) of both, so only these prefixes are matched. Pairs whose
+   sizes or parity bitmaps rule out a link are dropped; what stays connected is a cluster. Texts
+   that share a template but hold more than a fifth of their own do not meet.
 3. Each cluster is joined in blocks of bounded size. A block stores its sets, in one global
    token order, in a prefix tree. All sets walk the tree together: a common beginning is compared
    once for all sets that have it, and a set leaves a branch as soon as the tokens that remain
@@ -22,7 +23,7 @@ of their set, without naming it. Shingles are compared by 64-bit hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,24 +31,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import written
+from tiffin.llm.columns import scratch_folder, written
 from tiffin.plans.baskets import connected_components
 from tiffin.session import run_folder
 
 WORDS = 5  # words in a shingle
 PERCENT = 80  # least similarity
-BANDS, ROWS = 52, 5
-BITS = 256
-# Equal bits expected at the least similarity are 0.9 of BITS; this is six deviations below.
-MIN_EQUAL_BITS = 201
-PAIRED = 8  # sets in a band up to which all pairs are looked at; larger bands form a star
+BITS = 1024  # of a set's parity bitmap
+COUNTER_BITS = 18  # shingles are counted by this many bits of their hash
+PAIRED = 256  # sets with a common first shingle up to which pairs are looked at; more form a star
 BLOCK = 1_000
 CELLS = 1 << 26  # of the table of sets and tokens that walk a tree together
 
 _rng = np.random.default_rng(11)
 WORD_FACTORS = _rng.integers(1 << 62, size=WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-HASH_FACTORS = _rng.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-ROW_FACTORS = _rng.integers(1 << 62, size=(BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 KNOWN_WORDS = 1 << 19  # word hashes a worker remembers
 
 
@@ -80,27 +77,58 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def _signature(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys, and one bit of each of the first ``BITS`` min-hashes packed in longs."""
-    lowest = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
-    short = (tokens >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(short), 1024):
-        np.minimum(lowest, np.multiply.outer(HASH_FACTORS, short[start : start + 1024]).min(axis=1), out=lowest)
-    wide = _mixed(lowest.astype(np.uint64) + np.arange(1, len(lowest) + 1, dtype=np.uint64) * np.uint64(1 << 32))
-    bands = _mixed((wide.reshape(BANDS, ROWS) * ROW_FACTORS).sum(axis=1, dtype=np.uint64))
-    bits = np.packbits((wide[:BITS] & np.uint64(1)).astype(np.uint8)).view(np.int64)
-    return bands.view(np.int64), bits
+def _counters(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles of the task's texts fall to each counter."""
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            tokens = shingles(text)
-            bands, bits = _signature(tokens) if len(tokens) else (None, None)
-            rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), bands, bits))
-        found = pd.DataFrame(rows, columns=["n", "digest", "bands", "bits"])
-        yield pd.concat([batch[["key"]].reset_index(drop=True), found], axis=1)
+        total += np.bincount(_counters(np.concatenate([shingles(text) for text in batch["text"]])), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"counter": used, "n": total[used]})
+
+
+def frequency_levels(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """For each counter, 0 if its shingles are as rare as most, else a level that grows with their number.
+
+    Counters are shared, so a shingle stands out once it is in more texts than the counters differ by chance.
+    """
+    counted = docs.select(F.col(text).alias("text")).mapInPandas(_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = counted.toArrow()
+    counts = np.zeros(1 << COUNTER_BITS)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    usual = np.median(counts)
+    chance = 4 * np.sqrt(usual) + 4
+    return np.ceil(8 * np.log2(np.maximum(counts - usual, chance) / chance)).clip(0, 255).astype(np.uint8)
+
+
+def prefix(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The first shingles of a set in the global order; sets that link have one of these in common."""
+    ordered = levels[_counters(tokens)].astype(np.uint64) << np.uint64(56) | _mixed(tokens) >> np.uint64(8)
+    length = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
+    return np.partition(ordered, length - 1)[:length]
+
+
+def _parities(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls to each bit; sets differ in at least as many shingles as bits."""
+    odd = np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _signatures(levels: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                tokens = shingles(text)
+                first, bits = (prefix(tokens, levels).view(np.int64), _parities(tokens)) if len(tokens) else (None, None)
+                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), first, bits))
+            found = pd.DataFrame(rows, columns=["n", "digest", "prefix", "bits"])
+            yield pd.concat([batch[["key"]].reset_index(drop=True), found], axis=1)
+
+    return signatures
 
 
 def _tree(sets: list[np.ndarray]) -> list[tuple[int, int, int, int, list[int]]]:
@@ -179,53 +207,71 @@ def _join_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"src": block["key"], "dst": block["key"].to_numpy()[component]})
 
 
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (src, dst) among ``pairs`` whose sizes and parity bitmaps allow a link."""
+    facts = lambda end: sets.select(F.col("key").alias(end), F.col("n").alias(f"{end}_n"), F.col("bits").alias(f"{end}_bits"))
+    differ = sum((F.bit_count(F.col("src_bits")[i].bitwiseXOR(F.col("dst_bits")[i])) for i in range(BITS // 64)), F.lit(0))
+    return (
+        pairs.distinct()
+        .join(facts("src"), "src")
+        .join(facts("dst"), "dst")
+        .where(100 * F.least("src_n", "dst_n") >= PERCENT * F.greatest("src_n", "dst_n"))
+        .where((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("src_n") + F.col("dst_n")))
+        .select("src", "dst")
+    )
+
+
 def _candidates(sets: DataFrame, folder: str) -> DataFrame:
     """Edges (src, dst) that connect all sets which may link."""
-    banded = sets.select("key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
-    members = written(banded.join(shared, "band"), folder, "members")
-    # Sets that have the same hub are connected by the stars, and need no pair of their own.
-    hubs = (
+    first = sets.select("key", F.explode("prefix").alias("token"))
+    shared = first.groupBy("token").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
+    members = written(first.join(shared, "token"), folder, "members")
+    few = members.where(F.col("n") <= PAIRED)
+    # A set of a large star is tied to its hub alone, and so are the centres of its other shingles.
+    stars = (
         members.where(F.col("n") > PAIRED).groupBy("key").agg(F.min("first").alias("hub"), F.collect_set("first").alias("firsts"))
     )
-    few = members.where(F.col("n") <= PAIRED).join(hubs.select("key", "hub"), "key", "left").withColumn("hub", F.coalesce("hub", "key"))
-    end = lambda name: few.select("band", F.col("key").alias(name), F.col("hub").alias(f"{name}_hub"))
-    pairs = (
-        end("src")
-        .join(end("dst"), "band")
-        .where("src < dst and src_hub != dst_hub")
-        .select("src", "dst")
-        .distinct()
+    star = stars.select(F.col("hub").alias("src"), F.explode(F.array_union("firsts", F.array("key"))).alias("dst"))
+    near = written(_possible(few.where("first != key").select(F.col("first").alias("src"), F.col("key").alias("dst")), sets), folder, "near")
+    # Sets that have the same hub are connected by it, and need no pair of their own.
+    hubs = (
+        near.groupBy(F.col("dst").alias("key")).agg(F.min("src").alias("near"))
+        .join(stars.select("key", "hub"), "key", "full")
+        .select("key", F.coalesce("hub", "near").alias("hub"))
     )
-    bits = lambda end: sets.select(F.col("key").alias(end), F.col("bits").alias(f"{end}_bits"))
-    differ = sum((F.bit_count(F.col("src_bits")[i].bitwiseXOR(F.col("dst_bits")[i])) for i in range(BITS // 64)), F.lit(0))
-    alike = pairs.join(bits("src"), "src").join(bits("dst"), "dst").where(differ <= BITS - MIN_EQUAL_BITS)
-    # A set is tied to its hub alone, and so are the centres of its other bands: members share most of those.
-    star = hubs.select(F.col("hub").alias("src"), F.explode(F.array_union("firsts", F.array("key"))).alias("dst"))
-    return alike.select("src", "dst").union(star.where("src != dst").distinct())
+    few = few.where("n > 2").join(hubs, "key", "left").withColumn("hub", F.coalesce("hub", "key"))
+    end = lambda name: few.select("token", F.col("key").alias(name), F.col("hub").alias(f"{name}_hub"))
+    pairs = end("src").join(end("dst"), "token").where("src < dst and src_hub != dst_hub").select("src", "dst")
+    return near.union(_possible(pairs, sets)).union(star.where("src != dst").distinct())
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id``: one row per row of ``docs``."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "near_duplicates")
-    whole = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with scratch_folder(spark, "near_duplicates") as folder:
+        found = _components(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), folder)
+        kept = written(found, run_folder(spark, "near_duplicates"), "components")
+    return kept.select(F.col("key").alias(key), "n_shingles", "component_id")
+
+
+def _components(whole: DataFrame, folder: str) -> DataFrame:
+    spark = whole.sparkSession
     kind = whole.schema["key"].dataType.simpleString()
     signed = written(
-        whole.mapInPandas(_signatures, f"key {kind}, n long, digest binary, bands array<long>, bits array<long>"),
+        whole.mapInPandas(_signatures(frequency_levels(whole)), f"key {kind}, n long, digest binary, prefix array<long>, bits array<long>"),
         folder, "signatures",
     )
     filled = signed.where("n > 0")
     folded = filled.groupBy("digest").agg(F.min("key").alias("first"))
     sets = written(
-        filled.join(folded.withColumnRenamed("first", "key"), ["digest", "key"]).select("key", "bands", "bits"), folder, "sets"
+        filled.join(folded.withColumnRenamed("first", "key"), ["digest", "key"]).select("key", "n", "prefix", "bits"), folder, "sets"
     )
     edges = written(_candidates(sets, folder), folder, "edges")
     links = written(_links(spark, whole, edges, kind, folder), folder, "links")
     moved = links.where("src != dst").select(F.col("src").alias("first"), F.col("dst").alias("component"))
     named = folded.join(moved, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     return signed.join(named, "digest", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")
+        "key", F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")
     )
 
 
