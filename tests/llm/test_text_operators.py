@@ -165,6 +165,22 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, paired):
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in rows)
 
 
+def test_bitmaps_keep_every_possible_link_and_drop_unlike_sets(spark):
+    rng = np.random.default_rng(4)
+    sets, linked = [], set()
+    for size in (1, 9, 30, 32, 33, 500, 1_024, 9_000):
+        tokens = rng.integers(1 << 63, size=size, dtype=np.uint64)
+        # The second set is the least part that still links, the third has no token in common with them.
+        sets += [tokens, tokens[: -(-80 * size // 100)], rng.integers(1 << 63, size=size, dtype=np.uint64)]
+        linked.add((len(sets) - 3, len(sets) - 2))
+    rows = [(i, len(tokens), near_duplicates._parities(tokens).tolist()) for i, tokens in enumerate(sets)]
+    facts = spark.createDataFrame(rows, "key long, n long, bits array<long>")
+    pairs = spark.createDataFrame([(i, j) for j in range(len(sets)) for i in range(j)], "src long, dst long")
+    found = {(row.src, row.dst) for row in near_duplicates._possible(pairs, facts).collect()}
+    assert linked <= found
+    assert all(len(sets[i]) < 100 for pair in found - linked for i in pair)
+
+
 def test_texts_of_one_template_that_do_not_link_never_meet(spark, monkeypatch):
     # Texts made up for the test: 45 shared words in a row and 25 of their own, a similarity of about 0.4.
     template = " ".join(f"t{i}" for i in range(45))

@@ -37,7 +37,6 @@ from tiffin.session import run_folder
 
 WORDS = 5  # words in a shingle
 PERCENT = 80  # least similarity
-BITS = 1024  # of a set's parity bitmap
 COUNTER_BITS = 18  # shingles are counted by this many bits of their hash
 PAIRED = 256  # sets with a common first shingle up to which pairs are looked at; more form a star
 BLOCK = 1_000
@@ -112,8 +111,12 @@ def prefix(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _parities(tokens: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls to each bit; sets differ in at least as many shingles as bits."""
-    odd = np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    """Whether an odd number of shingles falls to each bit, of which there are two to four for each shingle.
+
+    Sets differ in at least as many shingles as bits. Halves combined by XOR give the bitmap of half the length.
+    """
+    bits = max(64, 2 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -210,7 +213,14 @@ def _join_block(block: pd.DataFrame) -> pd.DataFrame:
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (src, dst) among ``pairs`` whose sizes and parity bitmaps allow a link."""
     facts = lambda end: sets.select(F.col("key").alias(end), F.col("n").alias(f"{end}_n"), F.col("bits").alias(f"{end}_bits"))
-    differ = sum((F.bit_count(F.col("src_bits")[i].bitwiseXOR(F.col("dst_bits")[i])) for i in range(BITS // 64)), F.lit(0))
+    xor = lambda a, b: a.bitwiseXOR(b)
+    # Sizes that allow a link give bitmaps of equal lengths, or one twice as long as the other.
+    short = F.least(F.size("src_bits"), F.size("dst_bits"))
+    folded = lambda bits: F.when(F.size(bits) == short, F.col(bits)).otherwise(
+        F.zip_with(F.slice(bits, 1, short), F.slice(bits, short + 1, short), xor)
+    )
+    unequal = F.zip_with(folded("src_bits"), folded("dst_bits"), xor)
+    differ = F.aggregate(unequal, F.lit(0), lambda total, word: total + F.bit_count(word))
     return (
         pairs.distinct()
         .join(facts("src"), "src")
