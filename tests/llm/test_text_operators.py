@@ -140,6 +140,24 @@ def test_severity_grows_with_abuse():
     assert toxicity.fit_model([], np.array([], int)).expected({b"bad"}) == 0
 
 
+def shingle_texts(text):
+    """Distinct shingles as tuples of words, by plain Python."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_shingle_hashes_are_equal_where_shingles_are(monkeypatch):
+    texts = [None, "", " \n", "a", "A", "a b", "b a", "a b c d", "a b c d e", "A\tb\x0bc  d e\n", "É é a\u00a0b c d", "\x1fa b c d e f"]
+    texts += ["x " * 5_000, "y" * 70_000, "ab ba " * 9, "abba " * 9, "t " + "long words stand here " * 9_000]
+    for together in (1, 40, 1 << 20):
+        monkeypatch.setattr(near_duplicates, "TOGETHER", together)
+        named = {}
+        for text, tokens in zip(texts, near_duplicates.shingle_sets(texts), strict=True):
+            assert len(tokens) == len(shingle_texts(text)) and (np.diff(tokens.astype(object)) > 0).all()
+            assert named.setdefault(frozenset(tokens.tolist()), shingle_texts(text)) == shingle_texts(text)
+        assert len(named) == len({frozenset(shingle_texts(text)) for text in texts})
+
+
 @pytest.mark.parametrize("paired", [4, 256])
 def test_near_duplicates_match_brute_force(spark, monkeypatch, paired):
     # Small blocks make clusters span several of them.
@@ -151,7 +169,7 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, paired):
         for at in rng.integers(0, 120, rng.integers(0, 4)):
             words[at] = f"x{rng.integers(1_000_000)}"
         texts.append(" ".join(words))
-    sets = [frozenset(near_duplicates.shingles(text).tolist()) for text in texts]
+    sets = [shingle_texts(text) for text in texts]
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):

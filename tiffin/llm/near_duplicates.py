@@ -23,7 +23,8 @@ of their set, without naming it. Shingles are compared by 64-bit hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,9 +43,14 @@ PAIRED = 256  # sets with a common first shingle up to which pairs are looked at
 BLOCK = 1_000
 CELLS = 1 << 26  # of the table of sets and tokens that walk a tree together
 
+TOGETHER = 1 << 20  # bytes of texts that are shingled at once; a longer text goes alone
+
 _rng = np.random.default_rng(11)
 WORD_FACTORS = _rng.integers(1 << 62, size=WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-KNOWN_WORDS = 1 << 19  # word hashes a worker remembers
+BYTE_VALUES = _rng.integers(1 << 63, size=256, dtype=np.uint64)
+BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
+BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,27 +59,54 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
+@lru_cache(maxsize=2)
+def _powers(factor: int, length: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(length - 1, factor, np.uint64)]))
 
-_words = _WordHashes()
 
+def _words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word in an array of bytes.
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct shingle hashes of ``text``."""
-    # Bytes lower-case A-Z only and split at ASCII white space only.
-    words = (text or "").encode().lower().split()
-    if len(words) < WORDS:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(words), seed=1)] if words else [], np.uint64)
-    hashes = np.fromiter((_words[word] for word in words), np.uint64, len(words))
-    last = len(words) - WORDS + 1
-    total = sum((hashes[i : last + i] * WORD_FACTORS[i] for i in range(WORDS)), np.zeros(last, np.uint64))
-    return np.unique(_mixed(total))
+    A word's hash is the polynomial of its bytes in STEP: a difference of running sums, moved to the word's start.
+    """
+    edges = np.flatnonzero(np.diff(BLANK[text], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    length = max(TOGETHER, 1 << len(text).bit_length())
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[text] * _powers(STEP, length)[: len(text)], out=sums[1:])
+    return starts, _mixed((sums[ends] - sums[starts]) * _powers(pow(STEP, -1, 1 << 64), length)[starts])
+
+
+def _shingled(texts: list[bytes]) -> list[np.ndarray]:
+    starts, words = _words(np.frombuffer(b"\n".join(texts), np.uint8))
+    firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    # Blank words at the end stand for those that a short text lacks.
+    padded = np.concatenate([words, np.zeros(WORDS, np.uint64)])
+    hashes = _mixed(sum(padded[i : len(words) + i] * WORD_FACTORS[i] for i in range(WORDS)))
+    sets = []
+    for first, end in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
+        if 0 < end - first < WORDS:
+            whole = (words[first:end] * WORD_FACTORS[: end - first]).sum(keepdims=True)
+            sets.append(_mixed(whole))
+            continue
+        tokens = np.sort(hashes[first : max(first, end - WORDS + 1)])
+        sets.append(tokens[np.diff(tokens, prepend=~tokens[:1]) != 0])
+    return sets
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of each text."""
+    waiting: list[bytes] = []
+    size = 0
+    for text in texts:
+        encoded = (text or "").encode()
+        if waiting and size + len(encoded) > TOGETHER:
+            yield from _shingled(waiting)
+            waiting, size = [], 0
+        waiting.append(encoded)
+        size += len(encoded) + 1
+    if waiting:
+        yield from _shingled(waiting)
 
 
 def _counters(tokens: np.ndarray) -> np.ndarray:
@@ -84,7 +117,8 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many shingles of the task's texts fall to each counter."""
     total = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
-        total += np.bincount(_counters(np.concatenate([shingles(text) for text in batch["text"]])), minlength=len(total))
+        for tokens in shingle_sets(batch["text"]):
+            np.add.at(total, _counters(tokens), 1)
     used = np.flatnonzero(total)
     yield pd.DataFrame({"counter": used, "n": total[used]})
 
@@ -124,8 +158,7 @@ def _signatures(levels: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterat
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                tokens = shingles(text)
+            for tokens in shingle_sets(batch["text"]):
                 first, bits = (prefix(tokens, levels).view(np.int64), _parities(tokens)) if len(tokens) else (None, None)
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), first, bits))
             found = pd.DataFrame(rows, columns=["n", "digest", "prefix", "bits"])
@@ -206,7 +239,7 @@ def _join_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links (key, smallest key of its component) within one block."""
     block = block.drop_duplicates("key").sort_values("key", ignore_index=True)
     known = pd.factorize(block["component"])[0]
-    component = link_sets([shingles(text) for text in block["text"]], known)
+    component = link_sets(list(shingle_sets(block["text"])), known)
     return pd.DataFrame({"src": block["key"], "dst": block["key"].to_numpy()[component]})
 
 
