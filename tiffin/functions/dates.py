@@ -48,6 +48,11 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def utc_day(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def days_between(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later`` (negative when ``later`` is earlier)."""
     return F.datediff(later, earlier)

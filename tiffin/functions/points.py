@@ -62,6 +62,11 @@ def point_units(price: Column, spend_per_point: Column) -> Column:
     return truncated + bump
 
 
+def flat_units(points_per_rupee) -> int:
+    """1/10000 points that each rupee of list price earns at a flat rate such as 0.5."""
+    return int(Decimal(str(points_per_rupee)).scaleb(POINT_SCALE))
+
+
 def units_to_points(units: Column) -> Column:
     """A BIGINT count of 1/10000 points as DECIMAL(38,4) points."""
     return (units.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-POINT_SCALE))).cast(POINTS_TYPE)

@@ -435,6 +435,48 @@ def order_log_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.order_log_differences(t.purchases, t.app_orders, t.order_lines)
 
 
+def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and list-price value of every order in the order system."""
+    t = read_tables(spark, base_dir)
+    return orders.order_totals(t.app_orders, t.order_lines, t.price_history)
+
+
+def gold_offer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points each non-member earned in the last year and would have earned as a first-year gold member."""
+    t = read_tables(spark, base_dir)
+    return rewards.gold_offer_candidates(t.purchases, t.menu_products, t.point_rules, t.gold_members)
+
+
+def loyalty_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statement of every customer: spend, points earned and redeemed, closing balance."""
+    t = read_tables(spark, base_dir)
+    return redemptions.loyalty_statements(t.redemptions, t.purchases, t.menu_products, t.point_rules, t.gold_members)
+
+
+def points_liability_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points not yet redeemed and the cashback they stand for, by the month they were earned."""
+    t = read_tables(spark, base_dir)
+    return redemptions.points_liability_by_age(t.redemptions, t.purchases, t.menu_products, t.point_rules)
+
+
+def redemption_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit days in the four weeks before and after redemptions, by their size."""
+    t = read_tables(spark, base_dir)
+    return redemptions.redemption_response(t.redemptions, t.purchases)
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue by month, home city and membership status, with every subtotal."""
+    t = read_tables(spark, base_dir)
+    return activity.sales_cube(t.purchases, t.menu_products, t.app_users, t.gold_members)
+
+
+def membership_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How members' spend changed around joining, against customers who had not joined."""
+    t = read_tables(spark, base_dir)
+    return cohorts.membership_effect(t.purchases, t.menu_products, t.gold_members)
+
+
 # Raw batch ingestion ----------------------------------------------------------------------
 #
 # Jobs that write keep their tables, quarantines and stream checkpoints in ``folder``. Called

@@ -405,3 +405,27 @@ def basket_size_by_status(purchases: DataFrame, gold_members: DataFrame) -> Data
         F.avg("_items").cast("double").alias("avg_items_per_visit"),
         F.avg("_dishes").cast("double").alias("avg_dishes_per_visit"),
     )
+
+
+def sales_cube(
+    purchases: DataFrame, menu_products: DataFrame, app_users: DataFrame, gold_members: DataFrame
+) -> DataFrame:
+    """``level, month, city, status, purchase_rows, buyers, revenue``: dated purchases by month, home city and
+    membership, with every subtotal.
+
+    ``level`` names the columns a row is broken down by; the others are NULL. Purchases are first summed
+    per customer, month and status, so only those sums are repeated for the eight levels.
+    """
+    days = day_totals(purchases.where(F.col("order_date").isNotNull()), menu_products)
+    months = member_on_day(days, gold_members).groupBy("user_id", month_start(F.col("order_date")).alias("month"), "status").agg(
+        F.sum("units").alias("units"), F.sum("spend").alias("spend")
+    )
+    kept = ("month", "city", "status")
+    names = [F.when(F.grouping(name) == 0, F.lit(name)) for name in kept]
+    cube = months.join(home_cities(app_users), "user_id", "left").cube(*kept).agg(
+        F.concat_ws(",", *names).alias("level"),
+        F.sum("units").alias("purchase_rows"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("revenue"),
+    )
+    return cube.select("level", *kept, "purchase_rows", "buyers", "revenue")

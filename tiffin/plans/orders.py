@@ -1,4 +1,4 @@
-"""Comparing the purchase log with the order system, which counts units per order line."""
+"""Analyses of the order system, which counts units per order line, and its comparison with the purchase log."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.plans.pricing import with_order_price
+
 ORDER_SYSTEM_START = dt.date(2021, 1, 1)
 
 
@@ -30,3 +32,18 @@ def order_log_differences(
         F.sum("logged_units").alias("logged_units"), F.sum("ordered_units").alias("ordered_units")
     )
     return units.where(F.col("logged_units") != F.col("ordered_units"))
+
+
+def order_totals(app_orders: DataFrame, order_lines: DataFrame, price_history: DataFrame) -> DataFrame:
+    """``order_id, user_id, order_date, units, order_value``: units of each order, and their value at the
+    list prices of its day.
+
+    Orders without lines stay, with 0. A line without a price adds its units alone, one without a
+    quantity nothing.
+    """
+    order = ["order_id", "user_id", "order_date"]
+    lines = app_orders.select(*order).join(order_lines.select("order_id", "product_id", "quantity"), "order_id", "left")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0).cast("long"))
+    return with_order_price(lines, price_history).groupBy(*order).agg(
+        total(F.col("quantity")).alias("units"), total(F.col("quantity") * F.col("price")).alias("order_value")
+    )

@@ -26,20 +26,23 @@ def price_on(prices: Column, day: Column) -> Column:
     return F.try_element_at(begun, F.lit(-1))["price"]
 
 
-def purchases_at_order_price(purchases: DataFrame, price_history: DataFrame) -> DataFrame:
-    """``user_id, order_date, product_id, loaded_at, price``: every purchase at the price of its order day.
+def with_order_price(lines: DataFrame, price_history: DataFrame) -> DataFrame:
+    """``lines`` with the ``price`` of their ``product_id`` on their ``order_date``.
 
-    Purchases meet one row per dish, so none is lost or doubled. That side is broadcast while it is
-    small; when it is not, the best sellers' purchases are split over several tasks at run time.
+    Lines meet one row per dish, so none is lost or doubled. That side is broadcast while it is
+    small; when it is not, the best sellers' lines are split over several tasks at run time.
     """
     # The second key adds nothing to the match. It makes the lists, which are grouped by the first, a
     # shuffle of their own, without which Spark does not split skewed partitions of a join.
     spread = F.xxhash64("product_id").alias("spread")
     lists = price_lists(price_history).select("*", spread)
-    priced = purchases.select("*", spread).join(lists, ["product_id", "spread"], "left")
-    return priced.select(
-        "user_id", "order_date", "product_id", "loaded_at", price_on(F.col("prices"), F.col("order_date")).alias("price")
-    )
+    priced = lines.select("*", spread).join(lists, ["product_id", "spread"], "left")
+    return priced.select(*lines.columns, price_on(F.col("prices"), F.col("order_date")).alias("price"))
+
+
+def purchases_at_order_price(purchases: DataFrame, price_history: DataFrame) -> DataFrame:
+    """``user_id, order_date, product_id, loaded_at, price``: every purchase at the price of its order day."""
+    return with_order_price(purchases.select("user_id", "order_date", "product_id", "loaded_at"), price_history)
 
 
 def price_changes(price_history: DataFrame) -> DataFrame:
