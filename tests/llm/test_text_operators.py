@@ -213,6 +213,20 @@ def test_texts_of_one_template_that_do_not_link_never_meet(spark, monkeypatch):
     assert compared == [1]
 
 
+def test_few_common_shingles_do_not_make_a_pair(spark, monkeypatch):
+    # Texts made up for the test: five shared phrases of two shingles each among 400 words of their own.
+    phrases = [" ".join(f"p{k}{letter}" for letter in "abcdef") for k in range(5)]
+    texts = [" ".join(f"{phrase} " + " ".join(f"own{i}x{k}x{n}" for n in range(80)) for k, phrase in enumerate(phrases)) for i in range(40)]
+    # In a large table, counters shared by many shingles do not tell that a few of them are common.
+    monkeypatch.setattr(near_duplicates, "frequency_levels", lambda docs: np.zeros(1 << near_duplicates.COUNTER_BITS, np.uint8))
+    paired = []
+    possible = near_duplicates._possible
+    monkeypatch.setattr(near_duplicates, "_possible", lambda pairs, sets: paired.append(pairs.distinct().count()) or possible(pairs, sets))
+    rows = near_duplicates.near_duplicate_components(table(spark, [*texts, texts[7] + " more"])).collect()
+    assert {row.doc_id: row.component_id for row in rows} == dict(enumerate([*range(40), 7]))
+    assert sum(paired) < 2 * len(texts)
+
+
 def test_packing_keeps_conflicts_apart_and_texts_whole(spark):
     rng = np.random.default_rng(5)
     sizes = [0, 250, *map(int, rng.integers(1, 100, 300))]
