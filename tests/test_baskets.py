@@ -11,6 +11,7 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from tests.seed import frame, purchase_rows
@@ -50,6 +51,31 @@ def test_pair_counts_match_brute_force_with_a_split_basket(spark):
     assert got == brute_pairs(rows, 3)
 
 
+def test_pairs_of_large_baskets_are_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 16)
+    rng = random.Random(6)
+    rows = [(7, f"2021-03-{day:02}", dish) for day in range(1, 13) for dish in rng.sample(range(1, 400), 150)]
+    rows += [(user, DAY, dish) for user in range(100, 140) for dish in rng.sample(range(1, 9), 3)]
+    rows += [(user, DAY, 500) for user in range(200, 210)]
+    purchases = frame(spark, "purchases", purchase_rows(rows))
+    got = {(r[0], r[1]): r[2] for r in baskets.co_purchased_products(purchases, 5).collect()}
+    assert got == brute_pairs(rows, 5)
+
+
+def test_counting_pairs_a_few_at_a_time_changes_nothing():
+    rng = random.Random(7)
+    a, b = ([rng.sample(range(20), rng.randint(1, 9)) for _ in range(50)] for _ in "ab")
+    expected = Counter()
+    for times, (x, y) in enumerate(zip(a, b), 1):
+        # Blocks 0 and 1 of two: their dishes have even and odd numbers.
+        expected.update({tuple(sorted((2 * i, 2 * j + 1))): times for i in x for j in y})
+    batch = pa.RecordBatch.from_pydict({"places_a": a, "places_b": b, "times": list(range(1, 51))})
+    for at_once in (1, 10, 10_000):
+        count = baskets._counted(20, 2, 1, at_once)
+        rows = [row for found in count((pa.scalar(0), pa.scalar(1)), iter([batch])) for row in found.to_pylist()]
+        assert {(row["index_a"], row["index_b"]): row["user_days"] for row in rows} == expected
+
+
 def union_find_components(edges):
     parent: dict[int, int] = {}
 
