@@ -337,6 +337,13 @@ def test_main_text_without_text_repeated_on_most_pages(spark):
     assert main_texts(spark, [page.format(name) for name in names]) == [f"{name}\n\n{name} is what this story is about" for name in names]
 
 
+def test_pages_are_not_dealt_out_by_host(spark):
+    rows = [(i, f"https://{i % 3}.example/{i}", f"<body><p>Story {i}</p></body>") for i in range(9)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_main_text_without_scripts_between_its_words():
     page = main_text.Page("<html><head><title>t</title><style>p{}</style></head><body><p>One <script>var a</script>two")
     assert [text for _, text, _ in page.blocks] == ["One two"]

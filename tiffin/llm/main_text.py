@@ -245,13 +245,15 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     whole = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     parsed = computed(whole, "key", "url", "host", parsed=F.pandas_udf(_parsed, "slots array<string>, version long, ids array<long>, page binary")("html")).select("key", "url", "host", "parsed.*")
-    parsed = written(parsed, run_folder(pages.sparkSession, "main_text"), "parsed")
+    folder = run_folder(pages.sparkSession, "main_text")
+    parsed = written(parsed, folder, "parsed")
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for columns in batches:
             yield pd.Series([_text(page, slot, set() if ids is None else set(ids)) for page, slot, ids in zip(*columns)], dtype=object)
 
-    hosts = host_slots(parsed).join(template_blocks(parsed), "host", "full")
+    # Written, so that Spark knows how small they are and sends them to the pages instead of moving every page.
+    hosts = written(host_slots(parsed).join(template_blocks(parsed), "host", "full"), folder, "hosts")
     extracted = parsed.join(hosts, "host", "left").select("key", "url", text_of("page", "slot", "template").alias("text"))
     return extracted.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.char_length("text").cast("long").alias("n_chars"))
