@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tests.reference import normalise
 from tiffin import jobs
+from tiffin.operators.ranking import rows_before_by_value
 from tiffin.plans import customers, membership, products, rewards
 from tiffin.sources.tables import read_tables
 
@@ -172,3 +173,9 @@ def test_ranking_spreads_a_hot_customer_over_tasks(spark, ranks):
             spark.conf.set(name, value)
     assert sum(task["count"] for task in tasks) == 4_000
     assert max(task["count"] for task in tasks) < 2_000
+
+
+def test_ranges_are_searched_once_per_distinct_value(spark, base_dir):
+    ranked = rows_before_by_value(read_tables(spark, base_dir).purchases, "user_id")
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "lambda" in line]
