@@ -124,3 +124,11 @@ def test_association_rules_confidence_and_lift(spark):
     }
     assert got[(1, 2)] == (5, 0.25, 0.5, 0.5 / 0.25)
     assert got[(2, 1)] == (5, 0.25, 1.0, 1.0 / 0.5)
+
+
+def test_association_rules_read_the_log_once(spark, tmp_path):
+    rows = [(user, DAY, dish) for user in range(6) for dish in (1, 2)]
+    frame(spark, "purchases", purchase_rows(rows)).write.parquet(str(tmp_path / "purchases"))
+    rules = baskets.product_association_rules(spark.read.parquet(str(tmp_path / "purchases")))
+    assert not [path for path in rules.inputFiles() if str(tmp_path) in path]
+    assert rules.count() == 2
