@@ -132,3 +132,26 @@ def test_association_rules_read_the_log_once(spark, tmp_path):
     rules = baskets.product_association_rules(spark.read.parquet(str(tmp_path / "purchases")))
     assert not [path for path in rules.inputFiles() if str(tmp_path) in path]
     assert rules.count() == 2
+
+
+def test_tasks_pass_on_no_more_links_than_dishes():
+    rng = random.Random(12)
+    pairs = sorted({tuple(sorted(rng.sample(range(60), 2))) for _ in range(50)})
+    a, b = zip(*pairs)
+    found = pa.RecordBatch.from_pydict({"index_a": a, "index_b": b, "user_days": [5] * len(pairs)})
+    (links,) = baskets._joining(lambda key, batches: batches)((), iter([found]))
+    links = [(row["src"], row["dst"]) for row in links.to_pylist()]
+    assert union_find_components(links) == union_find_components(pairs)
+    assert len(links) < len({dish for pair in pairs for dish in pair})
+
+
+def test_components_match_union_find_over_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 4)
+    rng = random.Random(13)
+    rows = []
+    for _ in range(40):
+        pair = rng.sample(range(1000, 1060), 2)
+        rows += [(user, f"2021-03-{len(rows) % 28 + 1:02}", dish) for user in rng.sample(range(10**6), 5) for dish in pair]
+    purchases = frame(spark, "purchases", purchase_rows(rows))
+    got = {r.product_id: r.component_id for r in baskets.product_co_purchase_components(spark, purchases).collect()}
+    assert got == union_find_components(brute_pairs(rows, 5))

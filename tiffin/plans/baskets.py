@@ -114,6 +114,25 @@ def _counted(side: int, blocks: int, least: int, at_once: int = PAIRS_AT_ONCE) -
     return count
 
 
+def _joining(count: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Of the pairs that ``count`` finds, a few that link the same dishes, directly or through others."""
+
+    def links(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in count(key, batches):
+            a, b = found["index_a"].to_numpy(), found["index_b"].to_numpy()
+            smallest, before = np.arange(b.max(initial=-1) + 1), None
+            while not np.array_equal(smallest, before):
+                before = smallest.copy()
+                offered = np.minimum(before[a], before[b])
+                np.minimum.at(smallest, a, offered)
+                np.minimum.at(smallest, b, offered)
+                smallest = smallest[smallest]
+            linked = np.flatnonzero(smallest != np.arange(len(smallest)))
+            yield pa.RecordBatch.from_arrays([pa.array(smallest[linked]), pa.array(linked)], ["src", "dst"])
+
+    return links
+
+
 def pair_counts(basket_rows: DataFrame, min_user_days: int) -> DataFrame:
     """``product_a, product_b, user_days`` for a < b held together by >= ``min_user_days`` baskets."""
     return _pair_counts(sized_baskets(basket_rows), min_user_days)
@@ -253,10 +272,16 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 def product_co_purchase_components(
     spark: SparkSession, purchases: DataFrame, min_user_days: int = DEFAULT_MIN_USER_DAYS
 ) -> DataFrame:
-    """``product_id, component_id``: dishes linked through co-purchase pairs, by smallest member."""
-    pairs = co_purchased_products(purchases, min_user_days).select(
-        F.col("product_a").alias("src"), F.col("product_b").alias("dst")
-    )
-    return connected_components(spark, pairs).select(
-        F.col("vertex").alias("product_id"), F.col("component").alias("component_id")
+    """``product_id, component_id``: dishes linked through co-purchase pairs, by smallest member.
+
+    Each task that counts pairs passes on only as many as keep its dishes linked, at most one per dish.
+    """
+    dishes, cells, count = _cells(sized_baskets(baskets(purchases)), min_user_days)
+    linked = connected_components(spark, cells.applyInArrow(_joining(count), "src long, dst long"))
+    # Dishes are numbered in the order of their ids, so the smallest number is the smallest id.
+    smallest = dishes.select(F.col("index").alias("component"), F.col("product_id").alias("component_id"))
+    return (
+        linked.join(dishes.withColumnRenamed("index", "vertex"), "vertex")
+        .join(smallest, "component")
+        .select("product_id", "component_id")
     )
