@@ -102,6 +102,10 @@ def test_sales_cube_levels_add_up(spark):
     ]
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_effect_of_membership_is_the_difference_of_two_changes(spark):
     members = frame(spark, "gold_members", [(1, d("2019-06-20")), (3, None), (4, d("2020-06-30")), (5, d("2020-07-01"))])
     log = [(9, "2018-01-01", 1), (9, "2020-12-31", 1)]
@@ -111,3 +115,11 @@ def test_effect_of_membership_is_the_difference_of_two_changes(spark):
     found = cohorts.membership_effect(bought(spark, *log), menu(spark, d1=10, d2=30, d3=100), members)
     # In June 2019 the first customer joined; the second never did and the fifth over a year later.
     assert rows(found) == [(d("2019-06-01"), 1, 2, 120.0, 20.0, 100.0)]
+
+
+def test_effect_of_membership_keeps_no_row_for_each_customer_and_join_month(spark):
+    members = frame(spark, "gold_members", [(1, d("2019-06-20"))])
+    found = cohorts.membership_effect(bought(spark, (1, "2018-06-01", 1), (2, "2020-06-30", 1)), menu(spark, d1=10), members)
+    lines = plan(found).splitlines()
+    dealt = next(number for number, line in enumerate(lines) if "Generate" in line)
+    assert not [line for line in lines[:dealt] if "Aggregate(" in line and "keys=[user_id" in line]

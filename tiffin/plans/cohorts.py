@@ -262,28 +262,32 @@ def membership_effect(purchases: DataFrame, menu_products: DataFrame, gold_membe
     """``join_month, members, others, member_change, other_change, effect``: how spend changed from the year before
     a month to the year after it, for customers who joined in it and for those who had not joined a year later.
 
-    Only customers who bought something in the year before count. Every month of a customer's spend is dealt
-    to the join months it lies around; as customers are kept together, that multiplies no shuffled row.
+    Only customers who bought something in the year before count. Each such customer and month is told from
+    the customer's last month with a purchase before it, so sums over neighbouring months give the change.
     """
     number = lambda day: F.year(day) * 12 + F.month(day) - 1
     dated = purchases.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
     first, last = (number(dated.select(end("order_date")).scalar()) for end in (F.min, F.max))
-    spend = (
-        day_totals(dated, menu_products).groupBy("user_id", number(F.col("order_date")).alias("bought"))
-        .agg(F.coalesce(F.sum("spend"), F.lit(0)).alias("spend")).repartition("user_id")
+    spend = day_totals(dated, menu_products).groupBy("user_id", number(F.col("order_date")).alias("bought")).agg(
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend")
     )
-    around = spend.select("*", F.explode(F.sequence(F.col("bought") - 12, F.col("bought") + 12)).alias("month")).where(
-        (F.col("month") != F.col("bought")) & F.col("month").between(first + 12, last - 12)
+    history = Window.partitionBy("user_id").orderBy("bought")
+    total = lambda start, end: F.coalesce(F.sum("spend").over(history.rangeBetween(start, end)), F.lit(0))
+    around = spend.select(
+        "user_id", "bought", F.lead("bought").over(history).alias("next"),
+        F.array(*[total(n + 1, n + 12) - total(n - 12, 0) for n in range(1, 13)]).alias("changes"),
     )
-    after = F.col("bought") > F.col("month")
-    changes = around.groupBy("user_id", "month").agg(
-        F.sum(F.when(after, F.col("spend")).otherwise(-F.col("spend"))).alias("change"), F.min("bought").alias("earliest")
-    ).where(F.col("earliest") < F.col("month"))
     # A customer whose sign-ups all lack a date is neither a member nor known not to be one.
     joined = gold_members.groupBy("user_id").agg(F.coalesce(number(F.min("member_since")), F.lit(0)).alias("joined"))
     member = F.col("joined") == F.col("month")
     other = F.col("joined").isNull() | (F.col("joined") > F.col("month") + 12)
-    means = changes.join(joined, "user_id", "left").groupBy("month").agg(
+    changes = (
+        around.join(joined, "user_id", "left")
+        .select("bought", "next", "joined", F.posexplode("changes").alias("position", "change"))
+        .withColumn("month", F.col("bought") + F.col("position") + 1)
+        .where(F.col("month").between(first + 12, last - 12) & (F.col("next").isNull() | (F.col("month") <= F.col("next"))))
+    )
+    means = changes.groupBy("month").agg(
         F.count_if(member).alias("members"), F.count_if(other).alias("others"),
         F.avg(F.when(member, F.col("change"))).alias("member_change"), F.avg(F.when(other, F.col("change"))).alias("other_change"),
     )
