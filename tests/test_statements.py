@@ -106,6 +106,23 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sales_cube_counts_each_buyer_once_in_every_level(spark):
+    users = frame(spark, "app_users", [(1, None, "a"), (2, None, "a"), (3, None, "b")])
+    members = frame(spark, "gold_members", [(1, d("2020-01-15")), (3, d("2019-01-01"))])
+    days = [(1, "2020-01-14"), (1, "2020-01-15"), (1, "2020-03-01"), (2, "2020-01-01"), (2, "2020-03-01"), (3, "2020-03-01"), (None, "2020-03-01")]
+    log = bought(spark, *[(user, day, 1) for user, day in days])
+    cube = activity.sales_cube(log, menu(spark, d1=10), users, members)
+    buyers = {tuple(row)[:4]: row.buyers for row in cube.collect()}
+    january, march = d("2020-01-01"), d("2020-03-01")
+    assert buyers["", None, None, None] == 3
+    assert (buyers["month", january, None, None], buyers["month", march, None, None]) == (2, 3)
+    assert (buyers["status", None, None, "member"], buyers["status", None, None, "non_member"]) == (2, 2)
+    assert (buyers["month,city", january, "a", None], buyers["city,status", None, "a", "non_member"]) == (2, 2)
+    assert (buyers["month,status", january, None, "member"], buyers["month,city,status", march, "a", "member"]) == (1, 1)
+    # Rows are repeated for the levels only when no customer is left in them.
+    assert "Expand" in plan(cube) and not [line for line in plan(cube).splitlines() if "Expand" in line and "user_id" in line]
+
+
 def test_effect_of_membership_is_the_difference_of_two_changes(spark):
     members = frame(spark, "gold_members", [(1, d("2019-06-20")), (3, None), (4, d("2020-06-30")), (5, d("2020-07-01"))])
     log = [(9, "2018-01-01", 1), (9, "2020-12-31", 1)]

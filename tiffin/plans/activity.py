@@ -414,18 +414,35 @@ def sales_cube(
     membership, with every subtotal.
 
     ``level`` names the columns a row is broken down by; the others are NULL. Purchases are first summed
-    per customer, month and status, so only those sums are repeated for the eight levels.
+    per customer, month and status. As a customer has one city and never leaves the gold tier, comparing
+    each such sum with the customer's one before tells in which counts of buyers it is new; added up by
+    month, city and status, they give the buyers of every level, and only these few rows are repeated.
     """
     days = day_totals(purchases.where(F.col("order_date").isNotNull()), menu_products)
     months = member_on_day(days, gold_members).groupBy("user_id", month_start(F.col("order_date")).alias("month"), "status").agg(
         F.sum("units").alias("units"), F.sum("spend").alias("spend")
     )
+    # In the month of joining, the rows from before it come first.
+    history = Window.partitionBy("user_id").orderBy("month", F.desc("status"))
+    known = F.col("user_id").isNotNull()
+    new = lambda name: known & ~F.lag(name).over(history).eqNullSafe(F.col(name))
+    sums = (
+        months.select("*", new("month").alias("_new_month"), new("status").alias("_new_status"), new("user_id").alias("_new_user"))
+        .join(home_cities(app_users), "user_id", "left").groupBy("month", "city", "status").agg(
+            F.sum("units").alias("units"), F.sum("spend").alias("spend"), F.count("user_id").alias("_rows"),
+            *[F.count_if(name).alias(name) for name in ("_new_month", "_new_status", "_new_user")],
+        )
+    )
     kept = ("month", "city", "status")
-    names = [F.when(F.grouping(name) == 0, F.lit(name)) for name in kept]
-    cube = months.join(home_cities(app_users), "user_id", "left").cube(*kept).agg(
-        F.concat_ws(",", *names).alias("level"),
+    by = {name: F.grouping(name) == 0 for name in kept}
+    buyers = (
+        F.when(by["month"] & by["status"], F.sum("_rows")).when(by["month"], F.sum("_new_month"))
+        .when(by["status"], F.sum("_new_status")).otherwise(F.sum("_new_user"))
+    )
+    cube = sums.cube(*kept).agg(
+        F.concat_ws(",", *[F.when(by[name], F.lit(name)) for name in kept]).alias("level"),
         F.sum("units").alias("purchase_rows"),
-        F.count_distinct("user_id").alias("buyers"),
+        buyers.alias("buyers"),
         F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("revenue"),
     )
     return cube.select("level", *kept, "purchase_rows", "buyers", "revenue")
