@@ -153,6 +153,12 @@ def test_segments_cover_every_active_registered_customer(spark, data_root):
     assert all(r.frequency >= 1 and r.monetary >= 0 and r.recency_days >= 0 for r in rows)
 
 
+def test_segments_describe_customers_once(spark, data_root):
+    found = jobs.customer_segments_kmeans(spark, folder_path(data_root, "sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Scan ExistingRDD" in plan
+
+
 def test_recommendations_are_new_listed_dishes(spark, data_root):
     base_dir = folder_path(data_root)
     bought = set(
